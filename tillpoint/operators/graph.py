@@ -1,0 +1,33 @@
+"""Connected components of a bipartite graph by iterative min-label propagation.
+
+Nodes on the left are bigint keys, nodes on the right are any comparable values;
+an edge links one of each.  Each round sends the smallest left key across every
+edge and back, which is two aggregates and two joins, all shuffled by node; the
+labels are checkpointed every round so the plan does not grow with the rounds.
+Rounds stop when no label changes (the graph's diameter bounds their number).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillpoint.session import ensure_checkpoint_dir
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
+    """(left, component) for every left node of ``edges``; component is the
+    smallest left key of its connected component."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    e = edges.select(left, right).distinct().checkpoint(eager=True)
+    labels = e.groupBy(left).agg(F.min(F.col(left)).alias("component")).checkpoint(eager=True)
+    for _ in range(max_rounds):
+        right_labels = e.join(labels, left).groupBy(right).agg(F.min("component").alias("_r"))
+        new_labels = (e.join(right_labels, right).groupBy(left).agg(F.min("_r").alias("component"))
+                      .checkpoint(eager=True))
+        changed = (new_labels.join(labels.withColumnRenamed("component", "_old"), left)
+                   .where(F.col("component") < F.col("_old")).limit(1).count())
+        labels = new_labels
+        if not changed:
+            return labels
+    raise RuntimeError("connected components did not converge")
