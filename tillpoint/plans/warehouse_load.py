@@ -22,6 +22,7 @@ from tillpoint.sources.tables import read_table
 
 SOURCES = "_sources"
 MAPS = "_maps"
+STATE = "_state"
 
 
 def stage_sources(spark: SparkSession, source_dir: str, warehouse_dir: str,
@@ -29,6 +30,16 @@ def stage_sources(spark: SparkSession, source_dir: str, warehouse_dir: str,
     """Materialize current sales, current people and current products."""
     src = f"{warehouse_dir}/{SOURCES}"
     classified = decoded_log(spark, source_dir)
+    return stage_sources_from(spark, classified, source_dir, warehouse_dir, as_of)
+
+
+def stage_sources_from(spark: SparkSession, classified: DataFrame, source_dir: str, warehouse_dir: str,
+                       as_of: dt.date = SL.DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """As ``stage_sources``, from an already classified log; also remembers the last
+    loaded offset of every log partition for later incremental merges."""
+    src = f"{warehouse_dir}/{SOURCES}"
+    write_table(classified.groupBy("partition").agg(F.max("offset").alias("last_offset")),
+                f"{warehouse_dir}/{STATE}", "log_offsets")
     write_table(SL.current_sales(classified, as_of), src, "current_sales")
     people = V.latest_person_versions(read_table(spark, source_dir, "customers"),
                                       read_table(spark, source_dir, "sellers"))
@@ -105,3 +116,36 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str,
 
 def read_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
     return {t: read_stored(spark, warehouse_dir, t) for t in W.WAREHOUSE_TABLES}
+
+
+def upsert_fact(spark: SparkSession, classified_log: DataFrame, warehouse_dir: str, key_map: DataFrame,
+                as_of: dt.date = SL.DEFAULT_AS_OF) -> DataFrame:
+    """Merge the log messages after the last loaded offsets into fact_sales.
+
+    Per sale touched by an effective new message, the last such message decides:
+    a row replaces (or inserts) the fact row, a tombstone removes it.  Untouched
+    rows stay; new stores extend the store map; the offsets move forward."""
+    state = f"{warehouse_dir}/{STATE}"
+    maps = f"{warehouse_dir}/{MAPS}"
+    offsets = read_stored(spark, state, "log_offsets")
+    new = classified_log.join(offsets, "partition", "left").where(
+        F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset"))).drop("last_offset")
+    last = SL.effective_messages(new, as_of)
+    changed = SL.current_sales(last, as_of).drop("partition", "offset")
+    touched = SL._last_per_key(SL.effective_messages(new, as_of)).select("sale_id")
+
+    store_map = W.extend_key_map(W.store_keys(changed), W.STORE_KEY, "store_id",
+                                 try_read_stored(spark, maps, "store_keys"))
+    store_map = replace_table(store_map, maps, "store_keys")
+    W.assert_unique_ids(store_map, "store_id")
+    products_now = read_stored(spark, f"{warehouse_dir}/{SOURCES}", "current_products")
+    fresh = W.fact_sales(changed, store_map, W.mapped_products(products_now, key_map))
+    fact = read_stored(spark, warehouse_dir, "fact_sales")
+    merged = fact.join(touched, "sale_id", "left_anti").unionByName(fresh)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_table(merged.repartitionByRange(parts, "sale_id"), warehouse_dir, "fact_sales.next", sort_by=["sale_id"])
+    write_table(read_stored(spark, warehouse_dir, "fact_sales.next"), warehouse_dir, "fact_sales")
+    moved = offsets.unionByName(new.groupBy("partition").agg(F.max("offset").alias("last_offset"))) \
+        .groupBy("partition").agg(F.max("last_offset").alias("last_offset"))
+    replace_table(moved, state, "log_offsets")
+    return read_stored(spark, warehouse_dir, "fact_sales")
