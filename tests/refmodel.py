@@ -125,3 +125,91 @@ def replay(messages, as_of=dt.date(2025, 6, 30)):
         else:
             state[sale_id] = (fields, part, off)
     return state
+
+
+PERSON_MAX = {"first_name": 50, "last_name": 50, "country": 50, "postal_code": 20, "region": 200, "email": 120}
+
+
+def person_body_reasons(target, op, body):
+    try:
+        obj = json.loads(body)
+    except (TypeError, ValueError):
+        return ["json"]
+    if not isinstance(obj, dict):
+        return ["json"]
+    fields = ["first_name", "last_name", "email", "country", "postal_code"]
+    fields += ["age"] if target == "customer" else ["region"]
+    reasons = set()
+    for f in fields:
+        v = obj.get(f)
+        if op == "create" and f in ("first_name", "last_name", "email") and v is None:
+            reasons.add("missing:" + f)
+        if v is None:
+            continue
+        if f == "age":
+            a = as_int(v)
+            if a is None:
+                reasons.add("type:age")
+            elif not 0 <= a <= 120:
+                reasons.add("range:age")
+            continue
+        if not isinstance(v, str):
+            reasons.add("type:" + f)
+            continue
+        if len(v) > PERSON_MAX[f]:
+            reasons.add("length:" + f)
+        if f == "email" and not valid_email(v):
+            reasons.add("email")
+    return sorted(reasons)
+
+
+def run_people(start, requests, target):
+    """start: {id: dict of fields incl. email}; requests: dicts with seq, op,
+    person_id, body.  Returns (accepted by seq, final people, created by seq)."""
+    fields = ["first_name", "last_name", "email", "country", "postal_code"]
+    fields += ["age"] if target == "customer" else ["region"]
+    people = {i: dict(p) for i, p in start.items()}
+    holders = {}
+    for i, p in people.items():
+        e = normalize(p["email"])
+        if e is not None:
+            holders.setdefault(e, set()).add(("p", i))
+    created, accepted = {}, {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        op, pid, seq = r["op"], r["person_id"], r["seq"]
+        ok = False
+        if op in ("create", "patch"):
+            if person_body_reasons(target, op, r["body"]):
+                accepted[seq] = False
+                continue
+            obj = json.loads(r["body"])
+            e = normalize(obj.get("email")) if obj.get("email") is not None else None
+            if op == "create":
+                ok = not holders.get(e)
+                if ok:
+                    holders.setdefault(e, set()).add(("c", seq))
+                    created[seq] = {f: (e if f == "email" else (as_int(obj.get(f)) if f == "age" else obj.get(f)))
+                                    for f in fields}
+            else:
+                ok = pid in people and (e is None or not (holders.get(e, set()) - {("p", pid)}))
+                if ok:
+                    p = people[pid]
+                    if e is not None:
+                        old = normalize(p["email"])
+                        if old is not None:
+                            holders.get(old, set()).discard(("p", pid))
+                        holders.setdefault(e, set()).add(("p", pid))
+                    for f in fields:
+                        v = obj.get(f)
+                        if v is not None:
+                            p[f] = e if f == "email" else (as_int(v) if f == "age" else v)
+        elif op == "delete":
+            ok = pid in people
+            if ok:
+                old = normalize(people.pop(pid)["email"])
+                if old is not None:
+                    holders.get(old, set()).discard(("p", pid))
+        else:
+            ok = pid in people
+        accepted[seq] = ok
+    return accepted, people, created
