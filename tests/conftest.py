@@ -17,7 +17,7 @@ def spark():
 
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[4]", "tillpoint-tests", shuffle_partitions=4,
-                            extra={"spark.checkpoint.dir": work})
+                            extra={"spark.checkpoint.dir": work, "spark.driver.memory": "6g"})
     yield session
     session.stop()
 

@@ -213,3 +213,67 @@ def run_people(start, requests, target):
             ok = pid in people
         accepted[seq] = ok
     return accepted, people, created
+
+
+def sale_body_reasons(op, path_id, body, as_of=dt.date(2025, 6, 30)):
+    try:
+        obj = json.loads(body)
+    except (TypeError, ValueError):
+        return ["json"]
+    if not isinstance(obj, dict):
+        return ["json"]
+    reasons = set()
+    for f in ("sale_id", "customer_id", "seller_id", "product_id", "sale_quantity"):
+        v = obj.get(f)
+        if v is None:
+            reasons.add("missing:" + f)
+        elif as_int(v) is None:
+            reasons.add("type:" + f)
+        elif not 0 <= as_int(v) <= UINT32_MAX:
+            reasons.add("range:" + f)
+    v = obj.get("sale_total_price")
+    if v is None:
+        reasons.add("missing:sale_total_price")
+    elif as_number(v) is None:
+        reasons.add("type:sale_total_price")
+    v = obj.get("sale_date")
+    if v is None:
+        reasons.add("missing:sale_date")
+    elif as_date(v) is None:
+        reasons.add("type:sale_date")
+    elif as_date(v) > as_of:
+        reasons.add("future_date")
+    for f in ("store_name", "store_location", "store_city", "store_country", "store_phone", "store_email"):
+        v = obj.get(f)
+        if v is None:
+            reasons.add("missing:" + f)
+        elif not isinstance(v, str):
+            reasons.add("type:" + f)
+    if obj.get("store_state") is not None and not isinstance(obj.get("store_state"), str):
+        reasons.add("type:store_state")
+    if isinstance(obj.get("store_email"), str) and not valid_email(obj["store_email"]):
+        reasons.add("email")
+    body_id = as_int(obj.get("sale_id")) if obj.get("sale_id") is not None else None
+    if op == "update" and body_id is not None and (path_id is None or body_id != path_id):
+        reasons.add("id_mismatch")
+    return sorted(reasons)
+
+
+def run_sale_commands(live_ids, commands):
+    live = set(live_ids)
+    out = {}
+    for c in sorted(commands, key=lambda c: c["seq"]):
+        op, seq = c["op"], c["seq"]
+        if op in ("create", "update") and sale_body_reasons(op, c["sale_id"], c["body"]):
+            out[seq] = False
+            continue
+        if op == "create":
+            sid = as_int(json.loads(c["body"])["sale_id"])
+            out[seq] = sid not in live
+            live.add(sid)
+        elif op == "delete":
+            out[seq] = c["sale_id"] in live
+            live.discard(c["sale_id"])
+        else:
+            out[seq] = c["sale_id"] in live
+    return out
