@@ -277,3 +277,67 @@ def run_sale_commands(live_ids, commands):
         else:
             out[seq] = c["sale_id"] in live
     return out
+
+
+PRODUCT_STR = ("title", "description", "brand", "material", "color", "supplier_name", "supplier_contact",
+               "supplier_country")
+PRODUCT_FIELDS = ("title", "description", "amount", "brand", "material", "color", "price", "supplier_id",
+                  "supplier_name", "supplier_contact", "supplier_country")
+HEX24 = re.compile(r"[0-9a-fA-F]{24}")
+
+
+def product_reasons(op, path_id, body):
+    reasons = set()
+    if op != "create" and not (isinstance(path_id, str) and HEX24.fullmatch(path_id)):
+        reasons.add("id")
+    if op not in ("create", "update"):
+        return sorted(reasons)
+    try:
+        obj = json.loads(body)
+    except (TypeError, ValueError):
+        obj = None
+    if not isinstance(obj, dict):
+        return sorted(reasons | {"json"})
+    for f in ("title", "price", "supplier_name"):
+        if obj.get(f) is None:
+            reasons.add("missing:" + f)
+    for f in PRODUCT_STR:
+        if obj.get(f) is not None and not isinstance(obj[f], str):
+            reasons.add("type:" + f)
+    if obj.get("price") is not None and as_number(obj["price"]) is None:
+        reasons.add("type:price")
+    for f in ("amount", "supplier_id"):
+        if obj.get(f) is not None and as_int(obj[f]) is None:
+            reasons.add("type:" + f)
+    return sorted(reasons)
+
+
+def run_products(catalog, requests):
+    """catalog: {lower id: dict of fields}.  Returns (accepted by seq, final existing products)."""
+    cat = {k: dict(v) for k, v in catalog.items()}
+    existed = set(cat)
+    accepted = {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        op, seq = r["op"], r["seq"]
+        reasons = product_reasons(op, r["product_id"], r["body"])
+        pid = r["product_id"].lower() if isinstance(r["product_id"], str) else None
+        if op == "create":
+            accepted[seq] = not reasons
+        elif op == "update":
+            ok = not reasons and pid in cat and pid in existed
+            if ok:
+                obj = json.loads(r["body"])
+                for f in PRODUCT_FIELDS:
+                    if f in obj:
+                        v = obj[f]
+                        cat[pid][f] = (None if v is None else as_number(v) if f == "price"
+                                       else as_int(v) if f in ("amount", "supplier_id") else v)
+            accepted[seq] = ok
+        elif op == "delete":
+            ok = not reasons and pid in cat
+            if ok:
+                del cat[pid]
+            accepted[seq] = ok
+        else:
+            accepted[seq] = not reasons and pid in cat
+    return accepted, cat
