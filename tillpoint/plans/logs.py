@@ -69,6 +69,11 @@ def write_stage(classified: DataFrame, stage_dir: str) -> None:
     rows = classified.where(F.col("kind") == "row").select(
         *SL.SALE_COLUMNS, F.expr("CAST(year(sale_date) * 100 + month(sale_date) AS INT)").alias("sale_yyyymm"),
         "partition", "offset")
+    # Range partitioning on (month, date, city) gives each task a contiguous slice,
+    # so a month is written by few tasks in sorted order and a hot month is still
+    # split across tasks by its dates and cities.
+    parts = int(classified.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartitionByRange(parts, "sale_yyyymm", "sale_date", "store_city")
     write_table(rows, stage_dir, "rows", partition_by=["sale_yyyymm"],
                 sort_by=["sale_date", "store_city", "product_id"])
     tombs = classified.where(F.col("kind") == "tombstone").select("sale_id", "partition", "offset")
