@@ -63,7 +63,9 @@ def _mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the thirteen warehouse tables; one row per table with its row count."""
     wdir = new_work_dir(spark, "warehouse")
-    return load_warehouse(spark, source_dir, wdir)
+    counts = load_warehouse(spark, source_dir, wdir)
+    _WAREHOUSES[(spark.sparkContext.applicationId, source_dir, SL.DEFAULT_AS_OF.isoformat())] = wdir
+    return counts
 
 
 def mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
