@@ -11,11 +11,11 @@ first attempt:
   messages under its batch id (dynamic partition overwrite), and readers apply
   tombstones by offset, so any split into micro-batches gives the same stage;
 * the current-sales state keeps the last effective message per sale, tombstones
-  included, as one table version per micro-batch plus a commit marker; a batch is
-  merged by offset, so messages arriving late or out of order still apply, and
-  nothing expires;
-* live monthly revenue is kept beside that state: each batch retracts the old
-  contribution of every sale it touches and adds the new one.
+  included, in Spark's state store (``applyInPandasWithState``); a message only
+  replaces the state when its offset is greater, so messages arriving late or out
+  of order still apply, and nothing expires.  Each change goes to a change log;
+* live monthly revenue is kept as monthly deltas beside the change log: each
+  change retracts the old contribution of its sale and adds the new one.
 """
 
 from __future__ import annotations
@@ -100,91 +100,106 @@ def run_stage_ingest(stream: DataFrame, stage_dir: str, checkpoint_dir: str) ->
 
 # ------------------------------------------------------------ current sales state
 
-STATE_FIELDS = ("offset", "partition", "kind") + tuple(c for c in SL.SALE_COLUMNS if c != "sale_id")
-
-
-def _committed_version(spark: SparkSession, state_dir: str) -> int | None:
-    marker = try_read_stored(spark, state_dir, "_committed")
-    if marker is None:
-        return None
-    return marker.agg(F.max("version")).first()[0]
-
-
-def _last_per_key(msgs: DataFrame) -> DataFrame:
-    payload = F.struct(*[F.col(c) for c in STATE_FIELDS])
-    return (msgs.groupBy("sale_id").agg(F.max_by(payload, F.struct("offset", "partition")).alias("_m"))
-            .select("sale_id", "_m.*"))
-
-
-def _contribution(state: DataFrame, sign: int) -> DataFrame:
-    live = state.where(F.col("kind") == "row")
-    return live.select(F.year("sale_date").alias("sale_year"), F.month("sale_date").alias("sale_month"),
-                       (money(F.col("sale_total_price"), "decimal(25,2)") * sign).alias("revenue"),
-                       (F.col("sale_quantity") * sign).alias("quantity"), F.lit(sign).cast("bigint").alias("sales"))
-
-
-def merge_state_batch(batch: DataFrame, batch_id: int, state_dir: str, as_of: dt.date) -> None:
-    """Merge one micro-batch into the current-sales state and the monthly totals.
-
-    Version ``batch_id`` of both tables is computed from the last committed
-    version and written whole; the commit marker is written last, so a replay of
-    an interrupted batch recomputes the same version."""
-    spark = batch.sparkSession
-    classified = SL.classify_messages(batch).persist()
-    try:
-        prev_version = _committed_version(spark, state_dir)
-        if prev_version is not None and prev_version >= batch_id:
+CONTRIBUTION = ("sale_date", "sale_quantity", "sale_total_price")
+STATE_SCHEMA = "offset bigint, partition int, kind string, sale_date date, sale_quantity bigint, sale_total_price double"
+CHANGE_SCHEMA = (
+    "sale_id bigint, offset bigint, partition int, kind string, sale_date date, customer_id bigint, "
+    "seller_id bigint, product_id bigint, sale_quantity bigint, sale_total_price double, store_name string, "
+    "store_location string, store_city string, store_state string, store_country string, store_phone string, "
+    "store_email string, old_kind string, old_sale_date date, old_sale_quantity bigint, "
+    "old_sale_total_price double"
+)
+_CHANGE_COLUMNS = [c.split()[0] for c in CHANGE_SCHEMA.split(", ")]
+
+
+def _last_message(as_of: dt.date):
+    """Per sale id: keep the last effective message (by offset) in the state store
+    and emit a change row, with the previous contribution, whenever it moves."""
+    import pandas as pd
+
+    def step(key, batches, state):
+        best = None
+        for pdf in batches:
+            effective = (pdf["kind"] == "tombstone") | (
+                (pdf["kind"] == "row") & pdf["sale_date"].map(lambda d: d is not None and d <= as_of))
+            eff = pdf[effective]
+            if len(eff):
+                cand = eff.sort_values(["offset", "partition"]).iloc[-1]
+                if best is None or (cand["offset"], cand["partition"]) > (best["offset"], best["partition"]):
+                    best = cand
+        if best is None:
             return
-        eff = SL.effective_messages(classified, as_of)
-        incoming = _last_per_key(eff.select("sale_id", *STATE_FIELDS))
-        if prev_version is None:
-            prev_state = spark.createDataFrame([], incoming.schema)
-            prev_monthly = None
-        else:
-            prev_state = read_stored(spark, state_dir, f"state/v={prev_version}")
-            prev_monthly = read_stored(spark, state_dir, f"monthly/v={prev_version}")
-        merged = _last_per_key(prev_state.unionByName(incoming))
-        merged.write.mode("overwrite").parquet(f"{state_dir}/state/v={batch_id}")
-
-        touched = incoming.select("sale_id")
-        old = prev_state.join(touched, "sale_id", "left_semi")
-        new = read_stored(spark, state_dir, f"state/v={batch_id}").join(touched, "sale_id", "left_semi")
-        deltas = _contribution(new, 1).unionByName(_contribution(old, -1))
-        if prev_monthly is not None:
-            deltas = deltas.unionByName(prev_monthly.select("sale_year", "sale_month", "revenue", "quantity", "sales"))
+        old = state.get if state.exists else None
+        if old is not None and (old[0], old[1]) >= (best["offset"], best["partition"]):
+            return
+        row = {c: best[c] if c in best.index else None for c in _CHANGE_COLUMNS}
+        row["sale_id"] = key[0]
+        for i, c in enumerate(("old_kind",) + tuple(f"old_{f}" for f in CONTRIBUTION)):
+            row[c] = old[2 + i] if old is not None else None
+        state.update((int(best["offset"]), int(best["partition"]), best["kind"],
+                      *[None if pd.isna(best[f]) else best[f] for f in CONTRIBUTION]))
+        yield pd.DataFrame([row], columns=_CHANGE_COLUMNS)
+
+    return step
+
+
+def current_sales_changes(stream: DataFrame, as_of: dt.date = SL.DEFAULT_AS_OF) -> DataFrame:
+    """A stream of state changes: one row each time a sale's last effective message
+    moves.  The per-sale state lives in Spark's state store (checkpointed with the
+    query; RocksDB-backed when configured), so each micro-batch touches only the
+    sales it carries, and no state ever expires."""
+    msgs = SL.classify_messages(stream).select(
+        "sale_id", "offset", "partition", "kind", *[c for c in SL.SALE_COLUMNS if c != "sale_id"])
+    return msgs.groupBy("sale_id").applyInPandasWithState(
+        _last_message(as_of), CHANGE_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
+
+
+def _contribution(changes: DataFrame, prefix: str, sign: int) -> DataFrame:
+    kind, day = F.col(f"{prefix}kind"), F.col(f"{prefix}sale_date")
+    return changes.where(kind == "row").select(
+        F.year(day).alias("sale_year"), F.month(day).alias("sale_month"),
+        (money(F.col(f"{prefix}sale_total_price"), "decimal(25,2)") * sign).alias("revenue"),
+        (F.col(f"{prefix}sale_quantity") * sign).alias("quantity"), F.lit(sign).cast("bigint").alias("sales"))
+
+
+def write_changes_batch(changes: DataFrame, batch_id: int, state_dir: str) -> None:
+    """One micro-batch of state changes: the changes themselves, and the monthly
+    deltas (new contribution minus the retracted old one), under the batch id."""
+    changes = changes.persist()
+    try:
+        _write_batch_part(changes.select(*[c for c in _CHANGE_COLUMNS if not c.startswith("old_")]),
+                          state_dir, "changes", batch_id, [])
+        deltas = _contribution(changes, "", 1).unionByName(_contribution(changes, "old_", -1))
         monthly = deltas.groupBy("sale_year", "sale_month").agg(
-            F.sum("revenue").cast("decimal(25,2)").alias("revenue"),
-            F.sum("quantity").cast("bigint").alias("quantity"),
-            F.sum("sales").cast("bigint").alias("sales"))
-        monthly.write.mode("overwrite").parquet(f"{state_dir}/monthly/v={batch_id}")
-        spark.createDataFrame([(batch_id,)], "version bigint").write.mode("overwrite").parquet(
-            f"{state_dir}/_committed")
+            F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"), F.sum("sales").alias("sales"))
+        _write_batch_part(monthly, state_dir, "monthly_deltas", batch_id, [])
     finally:
-        classified.unpersist()
+        changes.unpersist()
 
 
 def run_current_sales(stream: DataFrame, state_dir: str, checkpoint_dir: str,
                       as_of: dt.date = SL.DEFAULT_AS_OF) -> None:
-    """Process everything available into the current-sales state, then stop."""
-    q = (stream.writeStream.foreachBatch(lambda b, i: merge_state_batch(b, i, state_dir, as_of))
+    """Process everything available into the change log and monthly deltas, then stop."""
+    q = (current_sales_changes(stream, as_of).writeStream
+         .foreachBatch(lambda b, i: write_changes_batch(b, i, state_dir))
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def read_current_sales(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Live sales of the last committed state version."""
-    version = _committed_version(spark, state_dir)
-    if version is None:
-        raise ValueError("no committed state yet")
-    state = read_stored(spark, state_dir, f"state/v={version}")
-    return state.where(F.col("kind") == "row").select(*SL.SALE_COLUMNS, "partition", "offset")
+    """Live sales: the last change per sale, when it is a row."""
+    changes = read_stored(spark, state_dir, "changes")
+    last = changes.groupBy("sale_id").agg(
+        F.max_by(F.struct(*[c for c in changes.columns if c not in ("sale_id", "_batch")]),
+                 F.struct("offset", "partition")).alias("_m")).select("sale_id", "_m.*")
+    return last.where(F.col("kind") == "row").select(*SL.SALE_COLUMNS, "partition", "offset")
 
 
 def read_live_revenue(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Monthly revenue, units and live sales of the last committed version; months
+    """Monthly revenue, units and live sales: the sum of all monthly deltas; months
     whose last sale was retracted drop out."""
-    version = _committed_version(spark, state_dir)
-    if version is None:
-        raise ValueError("no committed state yet")
-    monthly = read_stored(spark, state_dir, f"monthly/v={version}")
-    return monthly.where(F.col("sales") > 0).select("sale_year", "sale_month", "revenue", "quantity", "sales")
+    deltas = read_stored(spark, state_dir, "monthly_deltas")
+    monthly = deltas.groupBy("sale_year", "sale_month").agg(
+        F.sum("revenue").cast("decimal(25,2)").alias("revenue"),
+        F.sum("quantity").cast("bigint").alias("quantity"), F.sum("sales").cast("bigint").alias("sales"))
+    return monthly.where(F.col("sales") > 0)
