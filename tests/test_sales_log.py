@@ -2,6 +2,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 import refmodel
@@ -72,8 +74,9 @@ def test_list_order(spark):
     assert [r["sale_id"] for r in out.orderBy("position").collect()] == [1, 3, 2]
 
 
-def test_current_sales_matches_plain_replay(spark, small_dir):
-    log = read_table(spark, small_dir, "sale_log")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_current_sales_matches_plain_replay(spark, data_root, folder):
+    log = read_table(spark, os.path.join(data_root, folder), "sale_log")
     msgs = [(int.from_bytes(r["key"], "big"), r["partition"], r["offset"], r["value"]) for r in log.collect()]
     expected = refmodel.replay(msgs)
     got = {r["sale_id"]: r for r in SL.current_sales(SL.classify_messages(log)).collect()}
