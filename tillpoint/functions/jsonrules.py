@@ -49,41 +49,33 @@ def with_json_fields(df: DataFrame, text: Column, fields: dict[str, str], prefix
     out = out.withColumn(f"{p}_s", F.try_variant_get(F.col(f"{p}_v"), "$", struct_type))
     out = out.withColumn(f"{p}_json", F.col(f"{p}_v").isNotNull()).withColumn(f"{p}_obj", F.col(f"{p}_s").isNotNull())
 
-    # Stage 1: JSON type name and raw text or number of each field.
-    stage1 = []
-    for f, kind in fields.items():
-        fv = F.col(f"{p}_s").getField(f)
-        stage1.append(F.schema_of_variant(fv).alias(f"{p}_t_{f}"))
-        stage1.append(F.try_variant_get(fv, "$", "string").alias(f"{p}_x_{f}"))
-        if kind == INT:
-            stage1.append(F.try_variant_get(fv, "$", "decimal(38,9)").alias(f"{p}_d_{f}"))
-        elif kind == NUMBER:
-            stage1.append(F.try_variant_get(fv, "$", "double").alias(f"{p}_d_{f}"))
-    out = out.select("*", *stage1)
+    # Stage 1: the JSON type name of each field.
+    out = out.select("*", *[F.schema_of_variant(F.col(f"{p}_s").getField(f)).alias(f"{p}_t_{f}") for f in fields])
 
-    # Stage 2: presence flags and typed values.
+    # Stage 2: presence flags and typed values.  Text is extracted only from JSON
+    # strings and numbers only from JSON numbers, so each value is cast once.
     stage2 = []
     drop = [f"{p}_v", f"{p}_s"]
     for f, kind in fields.items():
-        t, x = F.col(f"{p}_t_{f}"), F.col(f"{p}_x_{f}")
+        t, fv = F.col(f"{p}_t_{f}"), F.col(f"{p}_s").getField(f)
         stage2.append(t.isNotNull().alias(f"{p}_sent_{f}"))
         stage2.append(F.coalesce(t != F.lit("VOID"), F.lit(False)).alias(f"{p}_has_{f}"))
-        text_value = F.when(t == "STRING", x)
+        text_value = F.when(t == "STRING", F.try_variant_get(fv, "$", "string"))
         if kind == STRING:
             value = text_value
         elif kind == DATE:
             value = F.when(text_value.rlike(DATE_PATTERN), F.try_to_date(text_value, "yyyy-M-d"))
         elif kind == INT:
-            d = F.coalesce(F.when(_is_number_type(t), F.col(f"{p}_d_{f}")),
+            d = F.coalesce(F.when(_is_number_type(t), F.try_variant_get(fv, "$", "decimal(38,9)")),
                            F.trim(text_value).try_cast("decimal(38,9)"))
             value = F.when(d == F.floor(d), d.try_cast("bigint"))
         elif kind == NUMBER:
-            value = F.coalesce(F.when(_is_number_type(t), F.col(f"{p}_d_{f}")),
+            value = F.coalesce(F.when(_is_number_type(t), F.try_variant_get(fv, "$", "double")),
                                F.trim(text_value).try_cast("double"))
         else:
             raise ValueError(f"unknown field kind {kind}")
         stage2.append(value.alias(f"{p}_{f}"))
-        drop += [f"{p}_t_{f}", f"{p}_x_{f}"] + ([f"{p}_d_{f}"] if kind in (INT, NUMBER) else [])
+        drop.append(f"{p}_t_{f}")
     out = out.select("*", *stage2)
     return out.drop(*drop)
 

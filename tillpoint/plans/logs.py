@@ -27,11 +27,19 @@ def decoded_log(spark: SparkSession, source_dir: str) -> DataFrame:
     key = (spark.sparkContext.applicationId, source_dir)
     if key not in _DECODED:
         d = new_work_dir(spark, "decoded-log")
-        write_table(SL.classify_messages(read_table(spark, source_dir, "sale_log")), d, "decoded_log")
+        write_table(SL.classify_messages(spread(read_table(spark, source_dir, "sale_log"))), d, "decoded_log")
         _DECODED[key] = d
     return read_stored(spark, _DECODED[key], "decoded_log")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Decoding is CPU-bound: a log that arrives in fewer splits than the cluster has
+    cores (a few large files) is spread round-robin first.  A large log already
+    has far more splits than cores and is read as it lies, without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _current(spark: SparkSession, source_dir: str, as_of: dt.date = SL.DEFAULT_AS_OF) -> DataFrame:
     return SL.current_sales(decoded_log(spark, source_dir), as_of)
 
