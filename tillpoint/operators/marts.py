@@ -42,6 +42,13 @@ MART_SCHEMAS: dict[str, list[tuple[str, str]]] = {
 
 MART_NAMES = tuple(MART_SCHEMAS)
 
+# Columns each mart's files are sorted by when written.
+MART_SORT = {
+    "sales_by_product": ["product_id"], "sales_by_customer": ["customer_id"],
+    "sales_by_time": ["sale_year", "sale_month"], "sales_by_store": ["store_id"],
+    "sales_by_supplier": ["supplier_id"], "product_quality": ["product_id"],
+}
+
 # The revenue column of each mart, for reconciliation against the fact.
 REVENUE_COLUMN = {name: ("total_amount" if name == "sales_by_customer" else "total_revenue") for name in MART_NAMES}
 

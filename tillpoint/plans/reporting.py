@@ -39,7 +39,7 @@ def refresh_marts(spark: SparkSession, warehouse_dir: str, marts_dir: str,
     rows and revenue per mart.  An empty fact leaves empty marts."""
     w = read_warehouse(spark, warehouse_dir)
     for name in names:
-        write_table(M.MART_BUILDERS[name](w), marts_dir, name)
+        write_table(M.MART_BUILDERS[name](w), marts_dir, name, sort_by=M.MART_SORT[name])
     summaries = []
     for name in names:
         rows = read_stored(spark, marts_dir, name)
