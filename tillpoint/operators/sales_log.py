@@ -96,7 +96,7 @@ def effective_messages(classified: DataFrame, as_of: dt.date = DEFAULT_AS_OF) ->
     )
 
 
-def _last_per_key(msgs: DataFrame) -> DataFrame:
+def last_per_key(msgs: DataFrame) -> DataFrame:
     payload = F.struct(
         F.col("offset"), F.col("partition"), F.col("kind"),
         *[F.col(c) for c in SALE_COLUMNS if c != "sale_id"],
@@ -111,7 +111,7 @@ def _last_per_key(msgs: DataFrame) -> DataFrame:
 def current_sales(classified: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Replay the log: per sale id the last effective message wins; a tombstone
     removes the sale.  One row per live sale with its partition and offset."""
-    last = _last_per_key(effective_messages(classified, as_of))
+    last = last_per_key(effective_messages(classified, as_of))
     return last.where(F.col("kind") == "row").select(*SALE_COLUMNS, "partition", "offset")
 
 

@@ -132,7 +132,7 @@ def upsert_fact(spark: SparkSession, classified_log: DataFrame, warehouse_dir: s
         F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset"))).drop("last_offset")
     last = SL.effective_messages(new, as_of)
     changed = SL.current_sales(last, as_of).drop("partition", "offset")
-    touched = SL._last_per_key(SL.effective_messages(new, as_of)).select("sale_id")
+    touched = SL.last_per_key(SL.effective_messages(new, as_of)).select("sale_id")
 
     store_map = W.extend_key_map(W.store_keys(changed), W.STORE_KEY, "store_id",
                                  try_read_stored(spark, maps, "store_keys"))
