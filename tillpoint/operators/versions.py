@@ -89,3 +89,30 @@ def latest_product_versions(products: DataFrame, session_tz: str = "UTC") -> Dat
         .agg(F.max_by(payload, order).alias("_p"))
         .select("_id", "created_month", "_p.*")
     )
+
+
+# The current catalog in plain SQL over a ``products`` table, for checking the jobs.
+CURRENT_PRODUCTS_SQL = r"""
+SELECT * EXCLUDE (rn) FROM (
+    SELECT lower(_id) AS _id, title, description, amount, brand, material, color, price, supplier_id,
+           supplier_name, supplier_contact, supplier_country, details, created_at, version,
+           row_number() OVER (PARTITION BY lower(_id) ORDER BY version DESC, created_at DESC, _id DESC) AS rn
+    FROM products
+    WHERE regexp_full_match(_id, '[0-9a-fA-F]{24}')
+) WHERE rn = 1
+"""
+
+# Highest version per product and UTC month of writing, in plain SQL.
+LATEST_PRODUCT_VERSIONS_SQL = r"""
+SELECT _id, created_month, version, title, price, supplier_name FROM (
+    SELECT lower(_id) AS _id,
+           CAST(year(created_at AT TIME ZONE 'UTC') * 100 + month(created_at AT TIME ZONE 'UTC') AS INTEGER)
+               AS created_month,
+           version, title, price, supplier_name,
+           row_number() OVER (
+               PARTITION BY lower(_id), year(created_at AT TIME ZONE 'UTC'), month(created_at AT TIME ZONE 'UTC')
+               ORDER BY version DESC, created_at DESC, _id DESC) AS rn
+    FROM products
+    WHERE regexp_full_match(_id, '[0-9a-fA-F]{24}')
+) WHERE rn = 1
+"""
