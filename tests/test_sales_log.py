@@ -101,3 +101,21 @@ def test_compaction_keeps_last_message_per_key(spark, small_dir):
     effective = SL.effective_messages(SL.classify_messages(compacted)).select("sale_id")
     a = full.join(effective, "sale_id", "left_semi")
     assert a.exceptAll(replayed).count() == 0 and replayed.exceptAll(a).count() == 0
+
+
+def test_list_order_matches_plain_replay(spark, data_root):
+    log = read_table(spark, os.path.join(data_root, "sf0.01"), "sale_log")
+    msgs = [(int.from_bytes(r["key"], "big"), r["partition"], r["offset"], r["value"]) for r in log.collect()]
+    live = refmodel.replay(msgs)
+    place = {}
+    for sid, part, off, value in sorted(msgs, key=lambda m: (m[2], m[1])):
+        kind, fields = refmodel.decode_value(value)
+        if kind == "corrupt" or (kind == "row" and fields["sale_date"] > dt.date(2025, 6, 30)):
+            continue
+        if kind == "tombstone":
+            place.pop(sid, None)
+        elif sid not in place:
+            place[sid] = (part, off)
+    expected = sorted(live, key=lambda s: place[s])
+    got = [r["sale_id"] for r in SL.list_sales(SL.classify_messages(log)).orderBy("position").collect()]
+    assert got == expected

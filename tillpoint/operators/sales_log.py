@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.functions.codec import decode_key, is_tombstone_value, month_key
@@ -128,11 +128,13 @@ def list_sales(classified: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFra
     row after its last tombstone, so an update keeps the place and a re-create after
     a delete moves to the end.  Positions count from 1."""
     eff = effective_messages(classified, as_of).select("sale_id", "partition", "offset", "kind")
-    by_key = Window.partitionBy("sale_id")
-    last_tomb = F.max(F.when(F.col("kind") == "tombstone", F.col("offset"))).over(by_key)
+    # The last tombstone per sale is an aggregate, joined back on the sale id, so a
+    # sale with very many messages is combined map-side rather than in one window.
+    last_tomb = (eff.where(F.col("kind") == "tombstone").groupBy("sale_id")
+                 .agg(F.max("offset").alias("_last_tomb")))
     places = (
-        eff.withColumn("_last_tomb", last_tomb)
-        .where((F.col("kind") == "row") & (F.col("_last_tomb").isNull() | (F.col("offset") > F.col("_last_tomb"))))
+        eff.where(F.col("kind") == "row").join(last_tomb, "sale_id", "left")
+        .where(F.col("_last_tomb").isNull() | (F.col("offset") > F.col("_last_tomb")))
         .groupBy("sale_id")
         .agg(F.min(F.struct("partition", "offset")).alias("_place"))
     )
