@@ -175,9 +175,12 @@ def run_people(start, requests, target):
         if e is not None:
             holders.setdefault(e, set()).add(("p", i))
     created, accepted = {}, {}
+    lookups = {}
     for r in sorted(requests, key=lambda r: r["seq"]):
         op, pid, seq = r["op"], r["person_id"], r["seq"]
         ok = False
+        if op == "get":
+            lookups[seq] = dict(people[pid]) if pid in people else None
         if op in ("create", "patch"):
             if person_body_reasons(target, op, r["body"]):
                 accepted[seq] = False
@@ -212,6 +215,7 @@ def run_people(start, requests, target):
         else:
             ok = pid in people
         accepted[seq] = ok
+    run_people.lookups = lookups
     return accepted, people, created
 
 
@@ -316,7 +320,7 @@ def run_products(catalog, requests):
     """catalog: {lower id: dict of fields}.  Returns (accepted by seq, final existing products)."""
     cat = {k: dict(v) for k, v in catalog.items()}
     existed = set(cat)
-    accepted = {}
+    accepted, lookups = {}, {}
     for r in sorted(requests, key=lambda r: r["seq"]):
         op, seq = r["op"], r["seq"]
         reasons = product_reasons(op, r["product_id"], r["body"])
@@ -340,4 +344,6 @@ def run_products(catalog, requests):
             accepted[seq] = ok
         else:
             accepted[seq] = not reasons and pid in cat
+            lookups[seq] = dict(cat[pid]) if accepted[seq] else None
+    run_products.lookups = lookups
     return accepted, cat

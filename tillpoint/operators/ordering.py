@@ -41,3 +41,32 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
         .withColumn(name, F.coalesce(F.col("_before"), F.lit(0)) + local + 1)
         .drop("_pid", "_mono", "_before")
     )
+
+
+def last_before(df: DataFrame, key: str, order: str, values: dict[str, Column], buckets: int = 1024) -> DataFrame:
+    """Add, for each name in ``values``, the last non-null value of that expression
+    among the rows of the same ``key`` with a smaller ``order`` (null when none).
+
+    A plain window partitioned by ``key`` puts every row of one key into one task.
+    Here the order range is cut into ``buckets`` slices: a window per (key, slice)
+    scans inside each slice, an aggregate gives each slice's last value, and a
+    second window over the small per-slice table carries values from earlier
+    slices.  A key holding a large share of all rows is spread over its slices."""
+    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+    names = list(values)
+    if bounds["lo"] is None:
+        return df.select("*", *[v.alias(n) for n, v in values.items()]).limit(0)
+    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    width = max(1, (hi - lo) // buckets + 1)
+    d = df.withColumn("_slice", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    d = d.select("*", *[v.alias(f"_v_{n}") for n, v in values.items()])
+    inside = Window.partitionBy(key, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.select("*", *[F.last(f"_v_{n}", ignorenulls=True).over(inside).alias(f"_in_{n}") for n in names])
+    per_slice = d.groupBy(key, "_slice").agg(
+        *[F.max_by(F.col(f"_v_{n}"), F.when(F.col(f"_v_{n}").isNotNull(), F.col(order))).alias(f"_s_{n}")
+          for n in names])
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_slice.select(key, "_slice", *[F.last(f"_s_{n}", ignorenulls=True).over(earlier).alias(f"_c_{n}")
+                                                for n in names])
+    out = d.join(carried, [key, "_slice"], "left")
+    return out.select(*df.columns, *[F.coalesce(F.col(f"_in_{n}"), F.col(f"_c_{n}")).alias(n) for n in names])
