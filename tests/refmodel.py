@@ -263,8 +263,12 @@ def sale_body_reasons(op, path_id, body, as_of=dt.date(2025, 6, 30)):
     return sorted(reasons)
 
 
-def run_sale_commands(live_ids, commands):
+def run_sale_commands(live_ids, commands, current=None):
+    """Accepted flag per command; with ``current`` ({id: fields}), also the sale
+    each get sees (``run_sale_commands.lookups``: seq -> (date, total) or None)."""
     live = set(live_ids)
+    state = {k: (v["sale_date"], v["sale_total_price"]) for k, v in (current or {}).items()}
+    lookups = {}
     out = {}
     for c in sorted(commands, key=lambda c: c["seq"]):
         op, seq = c["op"], c["seq"]
@@ -272,14 +276,24 @@ def run_sale_commands(live_ids, commands):
             out[seq] = False
             continue
         if op == "create":
-            sid = as_int(json.loads(c["body"])["sale_id"])
+            body = json.loads(c["body"])
+            sid = as_int(body["sale_id"])
             out[seq] = sid not in live
+            if out[seq]:
+                state[sid] = (as_date(body["sale_date"]), as_number(body["sale_total_price"]))
             live.add(sid)
         elif op == "delete":
             out[seq] = c["sale_id"] in live
             live.discard(c["sale_id"])
+        elif op == "update":
+            out[seq] = c["sale_id"] in live
+            if out[seq]:
+                body = json.loads(c["body"])
+                state[c["sale_id"]] = (as_date(body["sale_date"]), as_number(body["sale_total_price"]))
         else:
             out[seq] = c["sale_id"] in live
+            lookups[seq] = state.get(c["sale_id"]) if out[seq] else None
+    run_sale_commands.lookups = lookups
     return out
 
 
