@@ -48,3 +48,16 @@ def test_store_and_supplier_dimensions_follow_their_tie_rules(spark, data_root):
     cat_map = W.extend_key_map(W.category_names(products), ("category_name",), "category_id", None)
     got_cats = {r["category_name"]: r["products"] for r in W.categories(products, cat_map).collect()}
     assert got_cats == names
+
+
+def test_key_map_redraws_taken_ids(spark):
+    # Natural keys made up for the test; one known key already holds the id a new
+    # key would draw first.
+    new_keys = spark.createDataFrame([("a",), ("b",), ("c",)], "name string")
+    first = {r["name"]: r["id"] for r in W.extend_key_map(new_keys, ("name",), "id", None).collect()}
+    known = spark.createDataFrame([("zzz", first["b"])], "name string, id bigint")
+    out = {r["name"]: r["id"] for r in W.extend_key_map(new_keys, ("name",), "id", known).collect()}
+    assert out["zzz"] == first["b"] and out["a"] == first["a"] and out["c"] == first["c"]
+    assert out["b"] != first["b"] and len(set(out.values())) == 4 and min(out.values()) > 0
+    again = {r["name"]: r["id"] for r in W.extend_key_map(new_keys, ("name",), "id", known).collect()}
+    assert again == out

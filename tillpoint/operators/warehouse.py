@@ -8,8 +8,8 @@ type default ('' for text, 0 for numbers, 1970-01-01 for dates).
 Stores and categories have no id of their own.  They get surrogate ids from a
 stored map of natural key to id, which a reload extends and never renumbers.  A
 new key's id is a 63-bit hash of the key, so ids can be assigned on every
-executor without a global numbering pass; the load checks the map for
-collisions before using it.
+executor without a global numbering pass; a key whose hash is taken draws again
+with a salt.
 """
 
 from __future__ import annotations
@@ -77,26 +77,46 @@ def empty_table(spark, table: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def surrogate_id(*cols: Column) -> Column:
-    """A positive 63-bit id derived from a natural key."""
-    return F.pmod(F.xxhash64(*cols), F.lit(9223372036854775807)) + F.lit(1)
+def surrogate_id(*cols: Column, salt: int = 0) -> Column:
+    """A positive 63-bit id derived from a natural key (and a salt for re-draws)."""
+    return F.pmod(F.xxhash64(F.lit(salt), *cols), F.lit(9223372036854775807)) + F.lit(1)
+
+
+MAX_ID_DRAWS = 16
 
 
 def extend_key_map(keys: DataFrame, key_cols: tuple[str, ...], id_col: str, existing: DataFrame | None) -> DataFrame:
-    """Known keys keep their ids; new keys get hash ids.  Returns the whole map."""
-    distinct_keys = keys.select(*key_cols).distinct()
-    if existing is None:
-        return distinct_keys.withColumn(id_col, surrogate_id(*[F.col(c) for c in key_cols]))
-    new = distinct_keys.join(existing.select(*key_cols), list(key_cols), "left_anti")
-    new = new.withColumn(id_col, surrogate_id(*[F.col(c) for c in key_cols]))
-    return existing.select(*key_cols, id_col).unionByName(new)
+    """Known keys keep their ids; new keys get hash ids.  Returns the whole map.
+
+    A new key whose id is already taken (by a known key or another new key) draws
+    again with the next salt; with 63-bit ids a second draw is already rare, and
+    every draw is deterministic, so a reload assigns the same ids."""
+    cols = [F.col(c) for c in key_cols]
+    pending = keys.select(*key_cols).distinct()
+    taken = existing.select(*key_cols, id_col) if existing is not None else None
+    if taken is not None:
+        pending = pending.join(taken.select(*key_cols), list(key_cols), "left_anti")
+    for salt in range(MAX_ID_DRAWS):
+        drawn = pending.withColumn(id_col, surrogate_id(*cols, salt=salt))
+        if taken is None:
+            used = drawn.select(id_col).limit(0)
+        else:
+            used = taken.select(id_col)
+        dup_new = drawn.groupBy(id_col).count().where(F.col("count") > 1).select(id_col)
+        clash = drawn.join(used.unionByName(dup_new).distinct(), id_col, "left_semi")
+        accepted = drawn.join(clash.select(*key_cols), list(key_cols), "left_anti")
+        taken = accepted if taken is None else taken.unionByName(accepted)
+        pending = clash.select(*key_cols)
+        if pending.limit(1).count() == 0:
+            return taken
+    raise ValueError(f"could not draw unique {id_col} values for some keys")
 
 
 def assert_unique_ids(key_map: DataFrame, id_col: str) -> None:
     """Fail before loading when two keys share an id."""
     dup = key_map.groupBy(id_col).count().where(F.col("count") > 1).limit(1).count()
     if dup:
-        raise ValueError(f"surrogate id collision in {id_col}; extend the key map by hand")
+        raise ValueError(f"surrogate id collision in {id_col}")
 
 
 # ---------------------------------------------------------------- people
