@@ -73,3 +73,19 @@ def test_state_stream_equals_batch(spark):
         F.sum(money(F.col("sale_total_price"), "decimal(25,2)")).cast("decimal(25,2)").alias("revenue"),
         F.sum("sale_quantity").cast("bigint").alias("quantity"), F.count(F.lit(1)).alias("sales"))
     assert _same(SS.read_live_revenue(spark, state), monthly)
+
+
+def test_compacted_change_log_reads_the_same(spark):
+    rows = _messages()
+    landing = new_work_dir(spark, "landing-test")
+    _frame(spark, rows[:6]).coalesce(1).write.mode("append").parquet(landing)
+    state, ckpt = new_work_dir(spark, "state-test"), new_work_dir(spark, "ckpt-test")
+    SS.run_current_sales(SS.log_stream(spark, landing), state, ckpt)
+    compacted = new_work_dir(spark, "compacted-test")
+    SS.compact_changes(spark, state, compacted)
+    _frame(spark, rows[6:]).coalesce(1).write.mode("append").parquet(landing)
+    SS.run_current_sales(SS.log_stream(spark, landing), state, ckpt)
+    assert _same(SS.read_current_sales(spark, state, compacted), SS.read_current_sales(spark, state))
+    assert _same(SS.read_live_revenue(spark, state, compacted), SS.read_live_revenue(spark, state))
+    current = SL.current_sales(SL.classify_messages(_frame(spark, rows)))
+    assert _same(SS.read_current_sales(spark, state, compacted), current)

@@ -186,20 +186,54 @@ def run_current_sales(stream: DataFrame, state_dir: str, checkpoint_dir: str,
     q.awaitTermination()
 
 
-def read_current_sales(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Live sales: the last change per sale, when it is a row."""
-    changes = read_stored(spark, state_dir, "changes")
-    last = changes.groupBy("sale_id").agg(
+def _changes_since(spark: SparkSession, state_dir: str, compacted_dir: str | None, name: str) -> DataFrame:
+    """A change table: the compacted copy (when given) plus the batches after it."""
+    recent = read_stored(spark, state_dir, name)
+    if compacted_dir is None:
+        return recent
+    upto = read_stored(spark, compacted_dir, "_upto").agg(F.max("batch")).first()[0]
+    base = read_stored(spark, compacted_dir, name)
+    return base.unionByName(recent.where(F.col("_batch") > F.lit(upto)))
+
+
+def _last_change(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("sale_id").agg(
         F.max_by(F.struct(*[c for c in changes.columns if c not in ("sale_id", "_batch")]),
                  F.struct("offset", "partition")).alias("_m")).select("sale_id", "_m.*")
+
+
+def read_current_sales(spark: SparkSession, state_dir: str, compacted_dir: str | None = None) -> DataFrame:
+    """Live sales: the last change per sale, when it is a row."""
+    last = _last_change(_changes_since(spark, state_dir, compacted_dir, "changes"))
     return last.where(F.col("kind") == "row").select(*SL.SALE_COLUMNS, "partition", "offset")
 
 
-def read_live_revenue(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Monthly revenue, units and live sales: the sum of all monthly deltas; months
-    whose last sale was retracted drop out."""
-    deltas = read_stored(spark, state_dir, "monthly_deltas")
-    monthly = deltas.groupBy("sale_year", "sale_month").agg(
+def _monthly(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("sale_year", "sale_month").agg(
         F.sum("revenue").cast("decimal(25,2)").alias("revenue"),
         F.sum("quantity").cast("bigint").alias("quantity"), F.sum("sales").cast("bigint").alias("sales"))
+
+
+def read_live_revenue(spark: SparkSession, state_dir: str, compacted_dir: str | None = None) -> DataFrame:
+    """Monthly revenue, units and live sales: the sum of all monthly deltas; months
+    whose last sale was retracted drop out."""
+    monthly = _monthly(_changes_since(spark, state_dir, compacted_dir, "monthly_deltas"))
     return monthly.where(F.col("sales") > 0)
+
+
+def compact_changes(spark: SparkSession, state_dir: str, compacted_dir: str) -> int:
+    """Fold the change log and the monthly deltas up to the latest finished batch
+    into ``compacted_dir`` (a new folder): one change per sale and one delta row
+    per month.  Readers given ``compacted_dir`` read it plus later batches only,
+    so reading costs the live state plus recent changes, not the whole history.
+    The stream keeps writing to ``state_dir``.  Returns the folded batch id."""
+    changes = read_stored(spark, state_dir, "changes")
+    upto = changes.agg(F.max("_batch")).first()[0]
+    done = changes.where(F.col("_batch") <= F.lit(upto))
+    last = _last_change(done).withColumn("_batch", F.lit(upto).cast("bigint"))
+    last.write.mode("overwrite").parquet(f"{compacted_dir}/changes")
+    deltas = read_stored(spark, state_dir, "monthly_deltas").where(F.col("_batch") <= F.lit(upto))
+    _monthly(deltas).withColumn("_batch", F.lit(upto).cast("bigint")).write.mode("overwrite").parquet(
+        f"{compacted_dir}/monthly_deltas")
+    spark.createDataFrame([(upto,)], "batch bigint").write.mode("overwrite").parquet(f"{compacted_dir}/_upto")
+    return int(upto)
