@@ -55,10 +55,3 @@ def utc_wall_clock(ts: Column, session_tz: str) -> Column:
         return ts
     return F.to_utc_timestamp(ts, session_tz)
 
-
-def parse_day(value: str | dt.date | None, default: dt.date) -> dt.date:
-    if value is None:
-        return default
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(value)

@@ -80,7 +80,3 @@ def with_sale_fields(df: DataFrame, text: Column, with_sale_id: bool, prefix: st
     checks.append((email.isNotNull() & ~is_valid_email(email), "email"))
     return out.withColumn("field_reasons", J.reasons_array(*checks))
 
-
-def sale_value_columns(prefix: str = "b") -> list[Column]:
-    """The parsed sale fields (except sale_id) under their plain names and types."""
-    return [F.col(f"{prefix}_{c}").cast(SALE_TYPES[c]).alias(c) for c in SALE_COLUMNS if c != "sale_id"]

@@ -54,9 +54,6 @@ def latest_person_versions(customers: DataFrame, sellers: DataFrame) -> DataFram
     )
 
 
-def current_people(customers: DataFrame, sellers: DataFrame, role: str) -> DataFrame:
-    """Current customers or sellers (``role``) with their own columns."""
-    return latest_person_versions(customers, sellers).where(F.col("role") == role)
 
 
 def normalized_products(products: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillpoint.functions.codec import money
 
@@ -72,9 +71,6 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.coalesce(F.col(n).cast(t), default_for(t)).alias(n) for n, t in WAREHOUSE_SCHEMAS[table]])
 
 
-def empty_table(spark, table: str) -> DataFrame:
-    schema = T.StructType([T.StructField(n, T._parse_datatype_string(t), True) for n, t in WAREHOUSE_SCHEMAS[table]])
-    return spark.createDataFrame([], schema)
 
 
 def surrogate_id(*cols: Column, salt: int = 0) -> Column:
