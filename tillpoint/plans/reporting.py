@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillpoint.operators import marts as M
 from tillpoint.operators import sales_log as SL
 from tillpoint.operators import warehouse as W
-from tillpoint.plans.storage import read_stored, write_table
+from tillpoint.plans.storage import read_stored, write_tables
 from tillpoint.plans.warehouse_load import load_warehouse, read_warehouse
 from tillpoint.session import new_work_dir
 
@@ -38,8 +38,8 @@ def refresh_marts(spark: SparkSession, warehouse_dir: str, marts_dir: str,
     """Rebuild the marts from the warehouse, replacing their contents, and report
     rows and revenue per mart.  An empty fact leaves empty marts."""
     w = read_warehouse(spark, warehouse_dir)
-    for name in names:
-        write_table(M.MART_BUILDERS[name](w), marts_dir, name, sort_by=M.MART_SORT[name])
+    write_tables({name: M.MART_BUILDERS[name](w) for name in names}, marts_dir,
+                 sort_by={name: M.MART_SORT[name] for name in names})
     summaries = []
     for name in names:
         rows = read_stored(spark, marts_dir, name)

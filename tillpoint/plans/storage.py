@@ -31,6 +31,19 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
     return path
 
 
+def write_tables(tables: dict[str, DataFrame], root: str, sort_by: dict[str, list[str]] | None = None,
+                 parallel: int = 4) -> None:
+    """Write several independent tables as concurrent Spark jobs, so that small
+    tables do not leave the cluster idle while each waits its turn."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(write_table, df, root, name, None, (sort_by or {}).get(name))
+                   for name, df in tables.items()]
+        for f in futures:
+            f.result()
+
+
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_dir(root, name))
 

@@ -17,7 +17,7 @@ from tillpoint.operators import sales_log as SL
 from tillpoint.operators import versions as V
 from tillpoint.operators import warehouse as W
 from tillpoint.plans.logs import decoded_log
-from tillpoint.plans.storage import read_stored, replace_table, try_read_stored, write_table
+from tillpoint.plans.storage import read_stored, replace_table, try_read_stored, write_table, write_tables
 from tillpoint.sources.tables import read_table
 
 SOURCES = "_sources"
@@ -38,13 +38,15 @@ def stage_sources_from(spark: SparkSession, classified: DataFrame, source_dir: s
     """As ``stage_sources``, from an already classified log; also remembers the last
     loaded offset of every log partition for later incremental merges."""
     src = f"{warehouse_dir}/{SOURCES}"
-    write_table(classified.groupBy("partition").agg(F.max("offset").alias("last_offset")),
-                f"{warehouse_dir}/{STATE}", "log_offsets")
-    write_table(SL.current_sales(classified, as_of), src, "current_sales")
     people = V.latest_person_versions(read_table(spark, source_dir, "customers"),
                                       read_table(spark, source_dir, "sellers"))
-    write_table(people, src, "current_people", partition_by=["role"])
-    write_table(V.current_products(read_table(spark, source_dir, "products")), src, "current_products")
+    write_tables({
+        "current_sales": SL.current_sales(classified, as_of),
+        "current_people": people,
+        "current_products": V.current_products(read_table(spark, source_dir, "products")),
+    }, src)
+    write_table(classified.groupBy("partition").agg(F.max("offset").alias("last_offset")),
+                f"{warehouse_dir}/{STATE}", "log_offsets")
     return {name: read_stored(spark, src, name) for name in ("current_sales", "current_people", "current_products")}
 
 
@@ -88,8 +90,7 @@ def load_from_sources(spark: SparkSession, sources: dict[str, DataFrame], key_ma
         "dim_products": W.conform(pdim, "dim_products"),
         "product_statistics": W.product_statistics(mapped),
     }
-    for name, df in tables.items():
-        write_table(df, warehouse_dir, name)
+    write_tables(tables, warehouse_dir)
     fact = W.fact_sales(current, store_map, mapped)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     write_table(fact.repartitionByRange(parts, "sale_id"), warehouse_dir, "fact_sales", sort_by=["sale_id"])
