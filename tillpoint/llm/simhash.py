@@ -185,9 +185,11 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -
     labels = connect(close_pairs(prints, max_bits)).withColumnRenamed("node", "fingerprint")
     linked = land(labels.join(first, "fingerprint"), "simhash-linked")
     reached = linked.groupBy("label").agg(F.min("first_id").alias("reached_id"))
-    components = first.join(
+    # Landed, so that the join below is a plain one of two tables, which Spark splits
+    # where many documents share a fingerprint.
+    components = land(first.join(
         linked.join(reached, "label").select("fingerprint", "reached_id"), "fingerprint", "left"
-    ).select("fingerprint", F.coalesce("reached_id", "first_id").alias("component_id"))
+    ).select("fingerprint", F.coalesce("reached_id", "first_id").alias("component_id")), "simhash-components")
     return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
