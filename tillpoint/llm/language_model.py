@@ -32,12 +32,13 @@ from tillpoint.llm.common import key_remainder, land, plain_words, read_document
 END = b"\n"  # no word holds white space
 SMOOTH = 0.1
 #: Classes of frequent tokens and tokens in each, files of rare tokens, state size.
-CLASSES, WIDTH, FILES, STATE = 64, 64, 64, 16
+CLASSES, WIDTH, FILES, STATE = 32, 64, 32, 16
 #: Tokens whose counts go to every task, and the longest such token in bytes.
 DICTIONARY, LONGEST = 131_072, 64
-WINDOW, TRAIN_LANES, SCORE_LANES = 16, 64, 256
+TRAIN_WINDOW, PASSAGE, TRAIN_LANES = 16, 256, 128
+SCORE_WINDOW, SCORE_LANES = 64, 512
 ROUNDS, SHARES = 2, 16
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 10_000_000
 
 
 def file_of(word: bytes) -> int:
@@ -61,29 +62,47 @@ class Vocabulary:
     def __post_init__(self):
         self.ids = {w: i for i, w in enumerate(self.words)}
         self.own = min(len(self.words), CLASSES * WIDTH)
+        self.codes = np.arange(len(self.words), dtype=np.int32)
+        self.codes[self.own:] = [CLASSES * WIDTH + file_of(w) for w in self.words[self.own:]]
+
+    def read(self, texts: list[bytes]) -> Reading:
+        """The tokens of the texts, each text's closed by END."""
+        ids, rest = [], []
+        for text in texts:
+            words = [*plain_words(text), END]
+            ids.append(np.fromiter(map(self.ids.get, words, repeat(-1)), np.int32, len(words)))
+            rest.append([words[i] for i in np.flatnonzero(ids[-1] < 0).tolist()])
+        found = np.concatenate(ids)
+        codes = self.codes[found] if self.words else np.zeros_like(found)
+        codes[found < 0] = [CLASSES * WIDTH + file_of(w) for own in rest for w in own]
+        return Reading(found, codes, np.array([len(x) for x in ids], np.int64), rest)
 
-    def codes(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """(dictionary number or -1, output code) of each token.  Codes below CLASSES *
-        WIDTH are tokens, later ones are files."""
-        ids = np.fromiter(map(self.ids.get, words, repeat(-1)), np.int64, len(words))
-        codes = ids.copy()
-        rare = np.flatnonzero((ids < 0) | (ids >= self.own))
-        codes[rare] = [CLASSES * WIDTH + file_of(words[i]) for i in rare.tolist()]
-        return ids, codes
+
+@dataclass
+class Reading:
+    """ids: dictionary numbers or -1; codes: those below CLASSES * WIDTH are tokens, later
+    ones files; sizes: tokens by text; rest: each text's tokens outside the dictionary."""
+
+    ids: np.ndarray
+    codes: np.ndarray
+    sizes: np.ndarray
+    rest: list[list[bytes]]
 
 
 class Network:
-    """A gated recurrent layer over token codes with a class-factored softmax."""
+    """A minimal gated unit (one gate both recalls and keeps the state) over token codes,
+    with a class-factored softmax."""
 
     SHAPES = {
-        "inputs": (CLASSES * WIDTH + FILES, 3 * STATE),  # the token's share of all gates
-        "gates": (STATE, 3 * STATE),
+        "inputs": (CLASSES * WIDTH + FILES, 2 * STATE),  # the token's share of gate and new state
+        "gates": (STATE, 2 * STATE),
         "classes": (STATE, CLASSES + FILES), "class_bias": (CLASSES + FILES,),
         "words": (CLASSES, STATE, WIDTH), "word_bias": (CLASSES, WIDTH),
     }
 
     def __init__(self, weights: dict[str, np.ndarray]):
         self.w = {k: v.astype(np.float32) for k, v in weights.items()}
+        self.room = np.empty((0, 0), np.float32)
 
     @classmethod
     def start(cls, vocabulary: Vocabulary) -> Network:
@@ -94,8 +113,9 @@ class Network:
         counts[:vocabulary.own] = vocabulary.counts[:vocabulary.own]
         # Token i is in class i % CLASSES: classes hold tokens of all frequencies.
         by_class = counts.reshape(WIDTH, CLASSES).T + 1e-3
-        w["class_bias"] = np.log(np.r_[by_class.sum(axis=1), vocabulary.rare_counts + SMOOTH] + SMOOTH)
-        w["word_bias"] = np.log(by_class)
+        shares = np.r_[by_class.sum(axis=1), vocabulary.rare_counts + SMOOTH]
+        w["class_bias"] = np.log(shares / shares.sum())
+        w["word_bias"] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
         return cls(w)
 
     def flat(self) -> np.ndarray:
@@ -110,17 +130,39 @@ class Network:
     def run(self, codes: np.ndarray, state: np.ndarray, keep: np.ndarray):
         """States before each of codes[t, lane] is read, and what backward() needs.
         keep is 0 where a lane begins a document: the state starts anew."""
-        w, n = self.w["gates"], STATE
-        states, steps = [], []
+        inputs, w = self.w["inputs"], self.w["gates"]
+        states = np.empty((*codes.shape, STATE), np.float32)
+        steps = []
         for t in range(len(codes)):
-            state = state * keep[t][:, None]
-            states.append(state)
-            given, own = self.w["inputs"][codes[t]], state @ w
-            gate = 0.5 + 0.5 * np.tanh(0.5 * (given[:, :2 * n] + own[:, :2 * n]))
-            fresh = np.tanh(given[:, 2 * n:] + gate[:, :n] * own[:, 2 * n:])
-            steps.append((gate, fresh, own[:, 2 * n:]))
-            state = fresh + gate[:, n:] * (state - fresh)
-        return np.array(states), state, steps
+            states[t] = state
+            states[t] *= keep[t][:, None]
+            both = states[t] @ w
+            own = both[:, STATE:].copy()
+            both += inputs[codes[t]]
+            hold = np.tanh(both[:, :STATE])
+            hold *= 0.5
+            hold += 0.5
+            fresh = np.tanh(both[:, STATE:] - own + hold * own)
+            steps.append((hold, fresh, own))
+            state = states[t] - fresh
+            state *= hold
+            state += fresh
+        return states, state, steps
+
+    def soften(self, states: np.ndarray, weights: np.ndarray, bias: np.ndarray, chosen: np.ndarray):
+        """(softmax of each row before its division, the sums that divide it, ln P of the
+        chosen column), in memory that the next call uses again.  States lie within -1 and
+        1 and biases start below 0, so logits are small; the bound only guards the
+        exponential."""
+        if len(self.room) < len(states):
+            self.room = np.empty((len(states), max(WIDTH, CLASSES + FILES)), np.float32)
+        logits = np.matmul(states, weights, out=self.room[:len(states), :len(bias)])
+        logits += bias
+        np.minimum(logits, 80, out=logits)
+        picked = logits[np.arange(len(chosen)), chosen]
+        np.exp(logits, out=logits)
+        sums = logits @ np.ones(len(bias), np.float32)
+        return logits, sums[:, None], picked - np.log(sums)
 
     def outputs(self, states: np.ndarray, codes: np.ndarray, gradients: dict | None = None):
         """log P of each code after its state; with ``gradients``, adds those of the summed
@@ -128,32 +170,23 @@ class Network:
         w = self.w
         token = codes < CLASSES * WIDTH
         group = np.where(token, codes % CLASSES, codes - CLASSES * WIDTH + CLASSES)
-        logits = states @ w["classes"] + w["class_bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        shares = np.exp(logits)
-        sums = shares.sum(axis=1)
-        rows = np.arange(len(codes))
-        found = logits[rows, group] - np.log(sums)
+        shares, sums, found = self.soften(states, w["classes"], w["class_bias"], group)
         if gradients is not None:
-            shares /= sums[:, None]
-            shares[rows, group] -= 1
+            shares /= sums
+            shares[np.arange(len(codes)), group] -= 1
             gradients["classes"] += states.T @ shares
             gradients["class_bias"] += shares.sum(axis=0)
             back = shares @ w["classes"].T
         order = np.flatnonzero(token)
-        order = order[np.argsort(group[order], kind="stable")]
+        order = order[np.argsort(group[order].astype(np.int16), kind="stable")]
         for own in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if order.size else []:
             c, place = group[own[0]], codes[own] // CLASSES
             given = states[own]
-            logits = given @ w["words"][c] + w["word_bias"][c]
-            logits -= logits.max(axis=1, keepdims=True)
-            shares = np.exp(logits)
-            sums = shares.sum(axis=1)
-            rows = np.arange(len(own))
-            found[own] += logits[rows, place] - np.log(sums)
+            shares, sums, chosen = self.soften(given, w["words"][c], w["word_bias"][c], place)
+            found[own] += chosen
             if gradients is not None:
-                shares /= sums[:, None]
-                shares[rows, place] -= 1
+                shares /= sums
+                shares[np.arange(len(own)), place] -= 1
                 gradients["words"][c] += given.T @ shares
                 gradients["word_bias"][c] += shares.sum(axis=0)
                 back[own] += shares @ w["words"][c].T
@@ -161,18 +194,17 @@ class Network:
 
     def backward(self, codes, keep, states, steps, back, gradients) -> None:
         """Backpropagation through one window; nothing flows to the window before."""
-        w, n = self.w["gates"], STATE
+        w = self.w["gates"]
         later = np.zeros_like(states[0])
         for t in range(len(codes) - 1, -1, -1):
-            gate, fresh, own = steps[t]
-            reset, hold, state = gate[:, :n], gate[:, n:], states[t]
-            d_fresh = later * (1 - hold) * (1 - fresh * fresh)
-            d_hold = later * (state - fresh) * hold * (1 - hold)
-            d_reset = d_fresh * own * reset * (1 - reset)
-            np.add.at(gradients["inputs"], codes[t], np.hstack([d_reset, d_hold, d_fresh]))
-            d_own = np.hstack([d_reset, d_hold, d_fresh * reset])
-            gradients["gates"] += state.T @ d_own
-            later = (later * hold + d_own @ w.T + back[t]) * keep[t][:, None]
+            hold, fresh, own = steps[t]
+            d_new = later * (1 - hold) * (1 - fresh * fresh)
+            # hold acts on the old state and, inside the new one, on what it recalls.
+            d_hold = (later * (states[t] - fresh) + d_new * own) * 2 * hold * (1 - hold)
+            np.add.at(gradients["inputs"], codes[t], np.hstack([d_hold, d_new]))
+            d_both = np.hstack([d_hold, d_new * hold])
+            gradients["gates"] += states[t].T @ d_both
+            later = (later * hold + d_both @ w.T + back[t]) * keep[t][:, None]
 
 
 def deal(sizes: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -189,39 +221,51 @@ def deal(sizes: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray, int]:
     return lane, first, max(free)[0]
 
 
-def lay_out(codes: np.ndarray, sizes: np.ndarray, lanes: int):
+def lay_out(codes: np.ndarray, sizes: np.ndarray, lanes: int, window: int):
     """Codes as [step, lane] (-1: nothing to read), 0 where a document begins and else 1,
-    and each token's place in the flattened layout."""
+    and each token's place in the flattened layout.  Lanes that end later come first."""
     lane, first, steps = deal(sizes, lanes)
-    steps = -(-steps // WINDOW) * WINDOW
+    ends = np.zeros(lanes, np.int64)
+    np.maximum.at(ends, lane, first + sizes)
+    lane = np.argsort(np.argsort(-ends, kind="stable"))[lane]
+    steps = -(-steps // window) * window
     begins = np.cumsum(sizes) - sizes
-    step = np.arange(len(codes)) - np.repeat(begins - first, sizes)
-    place = step * lanes + np.repeat(lane, sizes)
-    laid = np.full(steps * lanes, -1, np.int64)
+    place = (np.arange(len(codes)) - np.repeat(begins - first, sizes)) * lanes + np.repeat(lane, sizes)
+    laid = np.full(steps * lanes, -1, np.int32)
     laid[place] = codes
     keep = np.ones(steps * lanes, np.float32)
     keep[first * lanes + lane] = 0
     return laid.reshape(steps, lanes), keep.reshape(steps, lanes), place
 
 
+def windows(laid: np.ndarray, keep: np.ndarray, window: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """(steps, codes, 0 at beginnings, whether there is a code) of the lanes still in use."""
+    for at in range(0, len(laid), window):
+        steps = slice(at, at + window)
+        used = int((laid[at] >= 0).sum())
+        own = laid[steps, :used]
+        yield steps, np.maximum(own, 0), keep[steps, :used], own >= 0
+
+
 def train_on(network: Network, codes: np.ndarray, sizes: np.ndarray, moments: dict) -> None:
-    """One pass of Adam steps, a window of all lanes each."""
-    laid, keep, _ = lay_out(codes, sizes, TRAIN_LANES)
+    """One pass of Adam steps, a window of all lanes each.  Long documents are learned in
+    passages of PASSAGE tokens, so that the lanes stay full."""
+    pieces = -(-sizes // PASSAGE)
+    cut = np.full(int(pieces.sum()), PASSAGE, np.int64)
+    cut[np.cumsum(pieces) - 1] = sizes - (pieces - 1) * PASSAGE
+    laid, keep, _ = lay_out(codes, cut, TRAIN_LANES, TRAIN_WINDOW)
     state = np.zeros((TRAIN_LANES, STATE), np.float32)
-    for at in range(0, len(laid), WINDOW):
-        own, held = laid[at:at + WINDOW], keep[at:at + WINDOW]
-        real = own >= 0
-        shown = np.where(real, own, 0)
+    for _, own, held, real in windows(laid, keep, TRAIN_WINDOW):
         gradients = {k: np.zeros(s, np.float32) for k, s in Network.SHAPES.items()}
-        states, state, steps = network.run(shown, state, held)
+        states, state, steps = network.run(own, state[:own.shape[1]], held)
         back = np.zeros_like(states)
         _, back[real] = network.outputs(states[real], own[real], gradients)
-        network.backward(shown, held, states, steps, back, gradients)
+        network.backward(own, held, states, steps, back, gradients)
         moments["step"] = moments.get("step", 0) + 1
         n, t = max(1, int(real.sum())), moments["step"]
         for k, g in gradients.items():
             m, v = moments.setdefault(k, (np.zeros_like(g), np.zeros_like(g)))
-            g = g / n
+            g /= n
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
             network.w[k] -= 0.01 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-6)
@@ -229,24 +273,15 @@ def train_on(network: Network, codes: np.ndarray, sizes: np.ndarray, moments: di
 
 def likelihoods(network: Network, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """ln P of every code, given all earlier ones of its document."""
-    laid, keep, place = lay_out(codes, sizes, SCORE_LANES)
+    laid, keep, place = lay_out(codes, sizes, SCORE_LANES, SCORE_WINDOW)
     state = np.zeros((SCORE_LANES, STATE), np.float32)
     found = np.zeros(laid.shape, np.float32)
-    for at in range(0, len(laid), WINDOW):
-        own = laid[at:at + WINDOW]
-        real = own >= 0
-        states, state, _ = network.run(np.where(real, own, 0), state, keep[at:at + WINDOW])
-        found[at:at + WINDOW][real] = network.outputs(states[real], own[real])
+    for steps, own, held, real in windows(laid, keep, SCORE_WINDOW):
+        states, state, _ = network.run(own, state[:own.shape[1]], held)
+        found[steps, :own.shape[1]][real] = network.outputs(states[real], own[real])
     return found.ravel()[place].astype(np.float64)
 
 
-def tokens_of(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
-    """All tokens of the texts, each text's closed by END, and their number by text."""
-    words = [plain_words(t) for t in texts]
-    flat = [w for own in words for w in (*own, END)]
-    return flat, np.array([len(own) + 1 for own in words], np.int64)
-
-
 def count_tokens(texts: DataFrame) -> DataFrame:
     """(word binary, n) over all rows of the one binary column of ``texts``."""
 
@@ -258,7 +293,9 @@ def count_tokens(texts: DataFrame) -> DataFrame:
         counts: Counter = Counter()
         for batch in batches:
             for _, part in text_chunks(batch.column(0), CHUNK_BYTES):
-                counts.update(tokens_of(part)[0])
+                for text in part:
+                    counts.update(plain_words(text))
+                counts[END] += len(part)
                 if len(counts) > 1_000_000:
                     yield rows(counts)
                     counts = Counter()
@@ -297,9 +334,9 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> Network:
             own, moments, seen = Network.from_flat(before.value), {}, 0
             for batch in batches:
                 for _, part in text_chunks(batch.column(0), CHUNK_BYTES):
-                    words, sizes = tokens_of(part)
-                    train_on(own, known.value.codes(words)[1], sizes, moments)
-                    seen += len(words)
+                    reading = known.value.read(part)
+                    train_on(own, reading.codes, reading.sizes, moments)
+                    seen += len(reading.codes)
             if seen:
                 weights = own.flat().astype(np.float64)
                 yield pa.RecordBatch.from_arrays(
@@ -336,23 +373,20 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
         filed = np.log10(words_known.rare_counts + SMOOTH * (words_known.rare_words + 1))
         for batch in batches:
             for at, part in text_chunks(batch.column(1), CHUNK_BYTES):
-                words, sizes = tokens_of(part)
-                ids, codes = words_known.codes(words)
-                listed = ids >= 0
-                seen = np.zeros(len(words))
-                seen[listed] = np.log10(words_known.counts[ids[listed]] + SMOOTH)
+                reading = words_known.read(part)
+                sizes, codes = reading.sizes, reading.codes
+                listed = reading.ids >= 0
+                seen = np.where(listed, np.log10(words_known.counts[reading.ids] + SMOOTH), 0) if len(
+                    words_known.counts) else np.zeros(len(codes))
                 model = likelihoods(network, codes, sizes) / np.log(10)
                 rare = codes >= CLASSES * WIDTH
                 model[rare] += seen[rare] - filed[codes[rare] - CLASSES * WIDTH]
                 starts = np.cumsum(sizes) - sizes
-                unlisted = np.flatnonzero(~listed)
-                rest = np.array(words, object)[unlisted] if unlisted.size else np.empty(0, object)
-                ends = np.searchsorted(unlisted, np.r_[starts, len(words)])
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(at, len(part)), pa.array(sizes),
                     pa.array(np.add.reduceat(listed.astype(np.int64), starts)),
                     pa.array(np.add.reduceat(seen, starts) - sizes * unit), pa.array(np.add.reduceat(model, starts)),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rest.tolist(), pa.binary())),
+                    pa.array(reading.rest, pa.list_(pa.binary())),
                 ], ["doc_id", "n_tokens", "n_known", "base_score", "score", "rest"])
 
     scored = land(
