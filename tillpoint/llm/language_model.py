@@ -33,7 +33,7 @@ END = b"\n"  # no word holds white space
 SMOOTH = 0.1
 #: Classes of frequent tokens and tokens in each, files of rare tokens, state size.
 CLASSES, WIDTH, FILES, STATE = 32, 64, 32, 16
-#: Tokens whose counts go to every task, and the longest such token in bytes.
+#: Most tokens whose counts go to every task, and the longest such token in bytes.
 DICTIONARY, LONGEST = 131_072, 64
 TRAIN_WINDOW, PASSAGE, TRAIN_LANES = 16, 256, 128
 SCORE_WINDOW, SCORE_LANES = 64, 512
@@ -310,7 +310,17 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     filed = F.pmod(first * 31 + F.coalesce(second, F.lit(0)), F.lit(FILES))
     by_file = counts.groupBy(filed.alias("file")).agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
-    top = counts.where(F.length("word") <= LONGEST).orderBy(F.desc("n"), "word").limit(DICTIONARY).collect()
+    # Sixteen steps of frequency for each power of two; the upper steps that fit make the
+    # dictionary, so only its words leave the tasks.
+    short = counts.where(F.length("word") <= LONGEST).withColumn("step", F.floor(F.log2("n") * 16))
+    steps, held, lowest = short.groupBy("step").count().orderBy(F.desc("step")).collect(), 0, None
+    for r in steps:
+        held += r["count"]
+        if held > DICTIONARY:
+            break
+        lowest = r["step"]
+    top = short.where(F.col("step") >= lowest).collect() if lowest is not None else []
+    top.sort(key=lambda r: (-r["n"], bytes(r["word"])))
     sums, sizes = np.zeros(FILES, np.int64), np.zeros(FILES, np.int64)
     for r in by_file:
         sums[r["file"]], sizes[r["file"]] = r["n"], r["words"]
