@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 def decode_key(key: Column) -> Column:
     """Big-endian unsigned key bytes to a bigint id (null when it does not fit)."""
-    return F.conv(F.hex(key), 16, 10).try_cast("bigint")
+    digits = F.regexp_replace(F.hex(key), "^0+(?=.)", "")
+    return F.when(F.length(digits) <= 16, F.conv(digits, 16, 10).try_cast("bigint"))
 
 
 def encode_key(sale_id: Column) -> Column:
@@ -25,17 +26,14 @@ def is_tombstone_value(value: Column) -> Column:
 
 
 def money(x: Column, scale_type: str = "decimal(10,2)") -> Column:
-    """A double amount to cents: its shortest decimal text rounded half away from zero.
-
-    Spark converts a double to decimal through that same text and rounds HALF_UP,
-    which for money is half away from zero."""
-    return F.round(x.try_cast("decimal(38,10)"), 2).try_cast(scale_type)
+    """A double amount to cents: its shortest decimal text rounded half away from zero,
+    in one step; null when the amount does not fit the type."""
+    return F.round(x.cast("string").try_cast("decimal(38,22)"), 2).try_cast(scale_type)
 
 
 def avg2(cents_sum: Column, rows: Column) -> Column:
     """Average in cents, integer-divided by the row count and truncated toward zero."""
-    q = F.when(rows > 0, cents_sum.cast("decimal(38,0)") / rows)
-    truncated = F.when(q >= 0, F.floor(q)).otherwise(F.ceil(q))
+    truncated = F.when(rows > 0, F.call_function("div", cents_sum.cast("decimal(38,0)"), rows.cast("decimal(20,0)")))
     return (truncated.cast("decimal(38,0)") / F.lit(100)).cast("decimal(15,2)")
 
 

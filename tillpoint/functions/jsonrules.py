@@ -34,6 +34,12 @@ INT, NUMBER, STRING, DATE = "int", "number", "string", "date"
 
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
+# Text that counts as a number: plain or with an exponent, but no NaN, Infinity or suffix.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+# Closes the array that a text is parsed in, so that nothing may follow its one value.
+_END = "end of the value"
+
 _NUMERIC = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -45,7 +51,11 @@ def with_json_fields(df: DataFrame, text: Column, fields: dict[str, str], prefix
     """Parse ``text`` and add presence flags and typed values of ``fields``."""
     p = prefix
     struct_type = "struct<" + ", ".join(f"`{f}`: variant" for f in fields) + ">"
-    out = df.withColumn(f"{p}_v", F.try_parse_json(text))
+    # Of a key that an object repeats, the last value counts.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    out = df.withColumn(f"{p}_w", whole).withColumn(f"{p}_v", F.when(
+        F.try_variant_get(F.col(f"{p}_w"), "$[1]", "string") == _END, F.try_variant_get(F.col(f"{p}_w"), "$[0]", "variant")))
     out = out.withColumn(f"{p}_s", F.try_variant_get(F.col(f"{p}_v"), "$", struct_type))
     out = out.withColumn(f"{p}_json", F.col(f"{p}_v").isNotNull()).withColumn(f"{p}_obj", F.col(f"{p}_s").isNotNull())
 
@@ -55,23 +65,24 @@ def with_json_fields(df: DataFrame, text: Column, fields: dict[str, str], prefix
     # Stage 2: presence flags and typed values.  Text is extracted only from JSON
     # strings and numbers only from JSON numbers, so each value is cast once.
     stage2 = []
-    drop = [f"{p}_v", f"{p}_s"]
+    drop = [f"{p}_w", f"{p}_v", f"{p}_s"]
     for f, kind in fields.items():
         t, fv = F.col(f"{p}_t_{f}"), F.col(f"{p}_s").getField(f)
         stage2.append(t.isNotNull().alias(f"{p}_sent_{f}"))
         stage2.append(F.coalesce(t != F.lit("VOID"), F.lit(False)).alias(f"{p}_has_{f}"))
         text_value = F.when(t == "STRING", F.try_variant_get(fv, "$", "string"))
+        number_text = F.when(F.trim(text_value).rlike(NUMBER_PATTERN), F.trim(text_value))
         if kind == STRING:
             value = text_value
         elif kind == DATE:
             value = F.when(text_value.rlike(DATE_PATTERN), F.try_to_date(text_value, "yyyy-M-d"))
         elif kind == INT:
-            d = F.coalesce(F.when(_is_number_type(t), F.try_variant_get(fv, "$", "decimal(38,9)")),
-                           F.trim(text_value).try_cast("decimal(38,9)"))
+            d = F.coalesce(F.when(_is_number_type(t), F.try_variant_get(fv, "$", "decimal(38,18)")),
+                           number_text.try_cast("decimal(38,18)"))
             value = F.when(d == F.floor(d), d.try_cast("bigint"))
         elif kind == NUMBER:
             value = F.coalesce(F.when(_is_number_type(t), F.try_variant_get(fv, "$", "double")),
-                               F.trim(text_value).try_cast("double"))
+                               number_text.try_cast("double"))
         else:
             raise ValueError(f"unknown field kind {kind}")
         stage2.append(value.alias(f"{p}_{f}"))

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from tillpoint.session import ensure_checkpoint_dir
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """(left, component) for every left node of ``edges``; component is the
     smallest left key of its connected component."""
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(left, right).distinct().checkpoint(eager=True)
     labels = e.groupBy(left).agg(F.min(F.col(left)).alias("component")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         right_labels = e.join(labels, left).groupBy(right).agg(F.min("component").alias("_r"))
         new_labels = (e.join(right_labels, right).groupBy(left).agg(F.min("_r").alias("component"))
                       .checkpoint(eager=True))
@@ -30,4 +30,3 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
         labels = new_labels
         if not changed:
             return labels
-    raise RuntimeError("connected components did not converge")

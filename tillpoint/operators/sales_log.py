@@ -198,7 +198,7 @@ def orphan_references(current: DataFrame, people: DataFrame, products_now: DataF
             .unionByName(missing("product", "product_id", products)))
 
 
-def approx_customers_by_store(current: DataFrame, relative_error: float = 0.02) -> DataFrame:
+def approx_customers_by_store(current: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Per store: a HyperLogLog estimate of distinct customers and the exact number of
     sales.  Sketches merge map-side, so a store with a large share of all sales
     costs no more than a small one."""

@@ -15,6 +15,7 @@ with a salt.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,9 +79,6 @@ def surrogate_id(*cols: Column, salt: int = 0) -> Column:
     return F.pmod(F.xxhash64(F.lit(salt), *cols), F.lit(9223372036854775807)) + F.lit(1)
 
 
-MAX_ID_DRAWS = 16
-
-
 def extend_key_map(keys: DataFrame, key_cols: tuple[str, ...], id_col: str, existing: DataFrame | None) -> DataFrame:
     """Known keys keep their ids; new keys get hash ids.  Returns the whole map.
 
@@ -92,7 +90,7 @@ def extend_key_map(keys: DataFrame, key_cols: tuple[str, ...], id_col: str, exis
     taken = existing.select(*key_cols, id_col) if existing is not None else None
     if taken is not None:
         pending = pending.join(taken.select(*key_cols), list(key_cols), "left_anti")
-    for salt in range(MAX_ID_DRAWS):
+    for salt in itertools.count():
         drawn = pending.withColumn(id_col, surrogate_id(*cols, salt=salt))
         if taken is None:
             used = drawn.select(id_col).limit(0)
@@ -105,7 +103,6 @@ def extend_key_map(keys: DataFrame, key_cols: tuple[str, ...], id_col: str, exis
         pending = clash.select(*key_cols)
         if pending.limit(1).count() == 0:
             return taken
-    raise ValueError(f"could not draw unique {id_col} values for some keys")
 
 
 def assert_unique_ids(key_map: DataFrame, id_col: str) -> None:
@@ -245,10 +242,22 @@ def product_statistics(mapped: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- fact
 
 
+def fits_money() -> Column:
+    """Whether a sale's total, once rounded to cents, fits the fact's money type."""
+    return F.col("sale_total_price").isNull() | money(F.col("sale_total_price")).isNotNull()
+
+
+def rejected_totals(current: DataFrame) -> DataFrame:
+    """Current sales that the fact can't hold because of their total."""
+    return current.where(~fits_money()).select("sale_id", "sale_date", "sale_total_price")
+
+
 def fact_sales(current: DataFrame, store_map: DataFrame, mapped: DataFrame) -> DataFrame:
     """One row per current sale: store id from the map, supplier id from the sold
     product (0 when unknown), quantity renamed and the total converted to money.
-    Person and product ids are kept even when no such member exists."""
+    Person and product ids are kept even when no such member exists.  Sales whose total
+    does not fit the money type are left to ``rejected_totals``."""
+    current = current.where(fits_money())
     supplier_of = mapped.select("product_id", F.col("supplier_id").alias("_supplier_id"))
     f = current.join(store_map, list(STORE_KEY), "left").join(supplier_of, "product_id", "left")
     rows = f.select(

@@ -2,8 +2,8 @@
 
 Decoding (UTF-8 check, JSON parse, field rules) is the expensive step, so each job
 first writes the classified log once as a typed table in its work folder and
-works from that table; within one session the decoded log of a source folder is
-shared by all jobs.
+works from that table.  Every call reads the log anew, so messages that arrived
+since the last one count.
 """
 
 from __future__ import annotations
@@ -19,17 +19,13 @@ from tillpoint.plans.storage import read_stored, write_table
 from tillpoint.session import new_work_dir
 from tillpoint.sources.tables import read_table
 
-_DECODED: dict[tuple[str, str], str] = {}
-
 
 def decoded_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The classified log of ``source_dir``, written once per session."""
-    key = (spark.sparkContext.applicationId, source_dir)
-    if key not in _DECODED:
-        d = new_work_dir(spark, "decoded-log")
-        write_table(SL.classify_messages(spread(read_table(spark, source_dir, "sale_log"))), d, "decoded_log")
-        _DECODED[key] = d
-    return read_stored(spark, _DECODED[key], "decoded_log")
+    """The log of ``source_dir`` as it is now, classified and written once for the
+    calling job."""
+    d = new_work_dir(spark, "decoded-log")
+    write_table(SL.classify_messages(spread(read_table(spark, source_dir, "sale_log"))), d, "decoded_log")
+    return read_stored(spark, d, "decoded_log")
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Every function here takes ``(spark, source_dir)``: it reads the raw tables in
 ``source_dir``, keeps its tables under a fresh folder of the shared checkpoint
-folder, and returns the result as a DataFrame.  Within one session the warehouse
-for a given source folder is loaded once and shared by the reports.
+folder, and returns the result as a DataFrame.  Each report loads the warehouse
+anew; to build several from one load, use ``mart_refresh`` or ``refresh_marts``.
 """
 
 from __future__ import annotations
@@ -20,17 +20,13 @@ from tillpoint.plans.storage import read_stored, write_tables
 from tillpoint.plans.warehouse_load import load_warehouse, read_warehouse
 from tillpoint.session import new_work_dir
 
-_WAREHOUSES: dict[tuple[str, str, str], str] = {}
-
 
 def warehouse_dir_for(spark: SparkSession, source_dir: str, as_of: dt.date = SL.DEFAULT_AS_OF) -> str:
-    """Load the warehouse for ``source_dir`` once per session; returns its folder."""
-    key = (spark.sparkContext.applicationId, source_dir, as_of.isoformat())
-    if key not in _WAREHOUSES:
-        wdir = new_work_dir(spark, "warehouse")
-        load_warehouse(spark, source_dir, wdir, as_of)
-        _WAREHOUSES[key] = wdir
-    return _WAREHOUSES[key]
+    """Load the warehouse from the tables of ``source_dir`` as they are now; returns its
+    folder."""
+    wdir = new_work_dir(spark, "warehouse")
+    load_warehouse(spark, source_dir, wdir, as_of)
+    return wdir
 
 
 def refresh_marts(spark: SparkSession, warehouse_dir: str, marts_dir: str,
@@ -62,10 +58,7 @@ def _mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the thirteen warehouse tables; one row per table with its row count."""
-    wdir = new_work_dir(spark, "warehouse")
-    counts = load_warehouse(spark, source_dir, wdir)
-    _WAREHOUSES[(spark.sparkContext.applicationId, source_dir, SL.DEFAULT_AS_OF.isoformat())] = wdir
-    return counts
+    return load_warehouse(spark, source_dir, new_work_dir(spark, "warehouse"))
 
 
 def mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -52,7 +52,9 @@ def try_read_stored(spark: SparkSession, root: str, name: str) -> DataFrame | No
     """The stored table, or None when it was never written."""
     try:
         return spark.read.parquet(table_dir(root, name))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -23,6 +23,7 @@ from tillpoint.sources.tables import read_table
 SOURCES = "_sources"
 MAPS = "_maps"
 STATE = "_state"
+REJECTS = "_rejects"
 
 
 def stage_sources(spark: SparkSession, source_dir: str, warehouse_dir: str,
@@ -94,6 +95,7 @@ def load_from_sources(spark: SparkSession, sources: dict[str, DataFrame], key_ma
     fact = W.fact_sales(current, store_map, mapped)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     write_table(fact.repartitionByRange(parts, "sale_id"), warehouse_dir, "fact_sales", sort_by=["sale_id"])
+    write_table(W.rejected_totals(current), f"{warehouse_dir}/{REJECTS}", "sale_totals")
     return warehouse_counts(spark, warehouse_dir)
 
 
@@ -125,7 +127,7 @@ def upsert_fact(spark: SparkSession, classified_log: DataFrame, warehouse_dir: s
 
     Per sale touched by an effective new message, the last such message decides:
     a row replaces (or inserts) the fact row, a tombstone removes it.  Untouched
-    rows stay; new stores extend the store map; the offsets move forward."""
+    rows stay; new stores extend the store map and dimensions; the offsets move forward."""
     state = f"{warehouse_dir}/{STATE}"
     maps = f"{warehouse_dir}/{MAPS}"
     offsets = read_stored(spark, state, "log_offsets")
@@ -140,6 +142,14 @@ def upsert_fact(spark: SparkSession, classified_log: DataFrame, warehouse_dir: s
     store_map = replace_table(store_map, maps, "store_keys")
     W.assert_unique_ids(store_map, "store_id")
     products_now = read_stored(spark, f"{warehouse_dir}/{SOURCES}", "current_products")
+    stores = W.store_dims(changed, store_map)
+    for table in ("dim_store", "store_info"):
+        known = read_stored(spark, warehouse_dir, table)
+        replace_table(known.unionByName(W.conform(stores, table).join(known.select("store_id"), "store_id", "left_anti")),
+                      warehouse_dir, table)
+    rejects = read_stored(spark, f"{warehouse_dir}/{REJECTS}", "sale_totals")
+    replace_table(rejects.join(touched, "sale_id", "left_anti").unionByName(W.rejected_totals(changed)),
+                  f"{warehouse_dir}/{REJECTS}", "sale_totals")
     fresh = W.fact_sales(changed, store_map, W.mapped_products(products_now, key_map))
     fact = read_stored(spark, warehouse_dir, "fact_sales")
     merged = fact.join(touched, "sale_id", "left_anti").unionByName(fresh)

@@ -7,6 +7,7 @@ checkpoints go under the folder the cluster names in ``spark.checkpoint.dir``
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -71,3 +72,9 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of one job, under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return os.path.join(root, "work", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def state_dir(spark: SparkSession, source_dir: str, label: str) -> str:
+    """The folder of what a job remembers about a source from one run to the next."""
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(checkpoint_root(spark), "state", source, label)
