@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from test_sales_log import log_df, sale
 from tillpoint.functions.codec import avg2, decode_key, money
 from tillpoint.operators import sales_log as SL
-from tillpoint.plans import catalog_service, logs
+from tillpoint.plans import catalog_service, logs, sales_service
+from tillpoint.sources.tables import read_table
 from tillpoint.plans.storage import read_stored
 from tillpoint.plans.warehouse_load import REJECTS, load_warehouse
 
@@ -58,3 +59,23 @@ def test_only_one_whole_object_with_plain_numbers_is_a_sale(spark):
     log = log_df(spark, [(1, 0, i, text.encode()) for i, (text, _) in enumerate(cases)])
     got = {r["offset"]: r["kind"] for r in SL.classify_messages(log).collect()}
     assert [got[i] for i in range(len(cases))] == [kind for _, kind in cases]
+
+
+def test_published_changes_continue_the_log(spark, small_dir):
+    processed, out = sales_service._serve(spark, small_dir)
+    log, published = read_table(spark, small_dir, "sale_log"), read_stored(spark, out, "published_log")
+    assert published.columns == log.columns
+    both = log.select("key", "partition", "offset").union(published.select("key", "partition", "offset"))
+    assert both.groupBy("key").agg(F.count_distinct("partition").alias("n")).where("n > 1").count() == 0
+    gaps = both.groupBy("partition").agg(F.max("offset").alias("last"), F.count_distinct("offset").alias("n"))
+    assert gaps.where("last + 1 != n").count() == 0
+    # Applying the accepted requests one by one to the sales before them gives the same.
+    want = {r["sale_id"]: (r["sale_quantity"], r["sale_total_price"], None)
+            for r in logs.current_sales(spark, small_dir).collect()}
+    for r in processed.where("accepted and op != 'get'").orderBy("seq").collect():
+        if r["op"] == "delete":
+            del want[r["target_id"]]
+        else:
+            want[r["target_id"]] = (r["b_sale_quantity"], r["b_sale_total_price"], r["seq"])
+    got = sales_service.published_sales_replay(spark, small_dir).collect()
+    assert {r["sale_id"]: (r["sale_quantity"], r["sale_total_price"], r["source_seq"]) for r in got} == want
