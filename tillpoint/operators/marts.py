@@ -7,10 +7,10 @@ and missing ratings and prices count as 0.  Groups are the dimension's columns,
 not the fact's keys.  Duplicate dimension rows multiply fact rows, as in any
 star-schema join.
 
-Each mart is one join chain and one aggregate; Spark plans a partial aggregate
-before the shuffle, so hot products, customers or stores are pre-aggregated on
-the map side.  Dimension joins broadcast only when the optimizer's size estimate
-(or AQE's runtime statistics) puts the dimension under the broadcast threshold.
+The fact is summed per key before the first join and again after each join that
+can merge keys, so joins see one row per member instead of every sale.  Sums and
+row counts are carried along, which keeps multiplied rows and averages exact.
+Partial aggregates combine hot products, customers or stores on the map side.
 """
 
 from __future__ import annotations
@@ -82,36 +82,53 @@ def _cents(x: Column) -> Column:
     return (x.cast("decimal(38,2)") * 100).cast("decimal(38,0)")
 
 
+def _fold(rows: DataFrame, *keys: str | Column, **sums: Column) -> DataFrame:
+    """Amount, quantity and number of sale rows per key, with further ``sums``."""
+    return rows.groupBy(*keys).agg(
+        F.sum("amount").cast("decimal(38,2)").alias("amount"), F.sum("quantity").alias("quantity"),
+        F.sum("sales").alias("sales"), *[F.sum(value).alias(name) for name, value in sums.items()])
+
+
+def _fact_totals(w: dict[str, DataFrame], *keys: str | Column) -> DataFrame:
+    """The fact summed per key, before any join."""
+    return w["fact_sales"].groupBy(*keys).agg(
+        F.sum("total_amount").alias("amount"), F.sum("product_quantity").alias("quantity"),
+        F.count(F.lit(1)).alias("sales"))
+
+
+def _average_check() -> Column:
+    return avg2(_cents(F.col("amount")), F.col("sales"))
+
+
 def sales_by_product(w: dict[str, DataFrame]) -> DataFrame:
-    f = w["fact_sales"].select("product_id", "total_amount", "product_quantity")
-    j = left_join_filled(f, w["dim_products"].select("product_id", "product_name", "product_category"),
+    j = left_join_filled(_fact_totals(w, "product_id"),
+                         w["dim_products"].select("product_id", "product_name", "product_category"),
                          "product_id", "product_id", "p_")
     j = left_join_filled(j, w["product_categories"], "p_product_category", "category_id", "c_")
+    j = _fold(j, "p_product_id", "p_product_name", "c_category_name")
     j = left_join_filled(j, w["product_statistics"].select("product_id", "product_rating"),
                          "p_product_id", "product_id", "s_")
-    out = j.groupBy(F.col("p_product_id").alias("product_id"), F.col("p_product_name").alias("product_name"),
-                    F.col("c_category_name").alias("category_name")).agg(
-        F.sum("total_amount").alias("total_revenue"),
-        F.sum("product_quantity").alias("total_quantity"),
-        F.avg("s_product_rating").alias("avg_rating"),
-        F.count(F.lit(1)).alias("total_reviews"),
-    )
-    return conform_mart(out, "sales_by_product")
+    out = _fold(j, F.col("p_product_id").alias("product_id"), F.col("p_product_name").alias("product_name"),
+                F.col("c_category_name").alias("category_name"),
+                ratings=F.col("s_product_rating").cast("double") * F.col("sales"))
+    return conform_mart(out.select(
+        "product_id", "product_name", "category_name", F.col("amount").alias("total_revenue"),
+        F.col("quantity").alias("total_quantity"), (F.col("ratings") / F.col("sales")).alias("avg_rating"),
+        F.col("sales").alias("total_reviews")), "sales_by_product")
 
 
 def sales_by_customer(w: dict[str, DataFrame]) -> DataFrame:
-    f = w["fact_sales"].select("customer_id", "total_amount")
-    j = left_join_filled(f, w["dim_customer"].select("customer_id", "first_name", "last_name"),
+    j = left_join_filled(_fact_totals(w, "customer_id"),
+                         w["dim_customer"].select("customer_id", "first_name", "last_name"),
                          "customer_id", "customer_id", "d_")
+    j = _fold(j, "d_customer_id", "d_first_name", "d_last_name")
     j = left_join_filled(j, w["customer_contact_info"].select("customer_id", "customer_country"),
                          "d_customer_id", "customer_id", "i_")
-    out = j.groupBy(F.col("d_customer_id").alias("customer_id"), F.col("d_first_name").alias("first_name"),
-                    F.col("d_last_name").alias("last_name"),
-                    F.col("i_customer_country").alias("customer_country")).agg(
-        F.sum("total_amount").alias("total_amount"),
-        avg2(F.sum(_cents(F.col("total_amount"))), F.count(F.lit(1))).alias("avg_check"),
-    )
-    return conform_mart(out, "sales_by_customer")
+    out = _fold(j, F.col("d_customer_id").alias("customer_id"), F.col("d_first_name").alias("first_name"),
+                F.col("d_last_name").alias("last_name"), F.col("i_customer_country").alias("customer_country"))
+    return conform_mart(out.select("customer_id", "first_name", "last_name", "customer_country",
+                                   F.col("amount").alias("total_amount"), _average_check().alias("avg_check")),
+                        "sales_by_customer")
 
 
 def sales_by_time(w: dict[str, DataFrame]) -> DataFrame:
@@ -125,50 +142,47 @@ def sales_by_time(w: dict[str, DataFrame]) -> DataFrame:
 
 
 def sales_by_store(w: dict[str, DataFrame]) -> DataFrame:
-    f = w["fact_sales"].select("store_id", "total_amount", "product_quantity")
-    j = left_join_filled(f, w["dim_store"].select("store_id", "store_name", "store_city"),
+    j = left_join_filled(_fact_totals(w, "store_id"), w["dim_store"].select("store_id", "store_name", "store_city"),
                          "store_id", "store_id", "d_")
+    j = _fold(j, "d_store_id", "d_store_name", "d_store_city")
     j = left_join_filled(j, w["store_info"].select("store_id", "store_country"), "d_store_id", "store_id", "i_")
-    out = j.groupBy(F.col("d_store_id").alias("store_id"), F.col("d_store_name").alias("store_name"),
-                    F.col("d_store_city").alias("store_city"),
-                    F.col("i_store_country").alias("store_country")).agg(
-        F.sum("total_amount").alias("total_revenue"),
-        F.sum("product_quantity").alias("total_quantity"),
-        avg2(F.sum(_cents(F.col("total_amount"))), F.count(F.lit(1))).alias("avg_check"),
-    )
-    return conform_mart(out, "sales_by_store")
+    out = _fold(j, F.col("d_store_id").alias("store_id"), F.col("d_store_name").alias("store_name"),
+                F.col("d_store_city").alias("store_city"), F.col("i_store_country").alias("store_country"))
+    return conform_mart(out.select("store_id", "store_name", "store_city", "store_country",
+                                   F.col("amount").alias("total_revenue"), F.col("quantity").alias("total_quantity"),
+                                   _average_check().alias("avg_check")), "sales_by_store")
 
 
 def sales_by_supplier(w: dict[str, DataFrame]) -> DataFrame:
-    f = w["fact_sales"].select("supplier_id", "product_id", "total_amount", "product_quantity")
-    j = left_join_filled(f, w["dim_supplier"].select("supplier_id", "supplier_contact"),
+    j = left_join_filled(_fact_totals(w, "supplier_id", "product_id"),
+                         w["dim_products"].select("product_id", "product_price"), "product_id", "product_id", "p_")
+    price_cents = _cents(F.round(F.col("p_product_price").cast("double").cast("decimal(38,10)"), 2))
+    j = _fold(j, "supplier_id", prices=price_cents * F.col("sales"))
+    j = left_join_filled(j, w["dim_supplier"].select("supplier_id", "supplier_contact"),
                          "supplier_id", "supplier_id", "d_")
+    j = _fold(j, "d_supplier_id", "d_supplier_contact", prices=F.col("prices"))
     j = left_join_filled(j, w["supplier_info"].select("supplier_id", "supplier_country"),
                          "d_supplier_id", "supplier_id", "i_")
-    j = left_join_filled(j, w["dim_products"].select("product_id", "product_price"), "product_id", "product_id", "p_")
-    price_cents = _cents(F.round(F.col("p_product_price").cast("double").cast("decimal(38,10)"), 2))
-    out = j.groupBy(F.col("d_supplier_id").alias("supplier_id"),
-                    F.col("d_supplier_contact").alias("supplier_contact"),
-                    F.col("i_supplier_country").alias("supplier_country")).agg(
-        F.sum("total_amount").alias("total_revenue"),
-        avg2(F.sum(price_cents), F.count(F.lit(1))).alias("avg_product_price"),
-        F.sum("product_quantity").alias("total_quantity"),
-    )
-    return conform_mart(out, "sales_by_supplier")
+    out = _fold(j, F.col("d_supplier_id").alias("supplier_id"), F.col("d_supplier_contact").alias("supplier_contact"),
+                F.col("i_supplier_country").alias("supplier_country"), prices=F.col("prices"))
+    return conform_mart(out.select("supplier_id", "supplier_contact", "supplier_country",
+                                   F.col("amount").alias("total_revenue"),
+                                   avg2(F.col("prices"), F.col("sales")).alias("avg_product_price"),
+                                   F.col("quantity").alias("total_quantity")), "sales_by_supplier")
 
 
 def product_quality(w: dict[str, DataFrame]) -> DataFrame:
-    f = w["fact_sales"].select("product_id", "total_amount", "product_quantity")
-    j = left_join_filled(f, w["dim_products"].select("product_id", "product_name"), "product_id", "product_id", "p_")
+    j = left_join_filled(_fact_totals(w, "product_id"), w["dim_products"].select("product_id", "product_name"),
+                         "product_id", "product_id", "p_")
+    j = _fold(j, "p_product_id", "p_product_name")
     j = left_join_filled(j, w["product_statistics"].select("product_id", "product_rating"),
                          "p_product_id", "product_id", "s_")
-    out = j.groupBy(F.col("p_product_id").alias("product_id"), F.col("p_product_name").alias("product_name")).agg(
-        F.avg("s_product_rating").alias("product_rating"),
-        F.count(F.lit(1)).alias("total_reviews"),
-        F.sum("total_amount").alias("total_revenue"),
-        F.sum("product_quantity").alias("total_quantity"),
-    )
-    return conform_mart(out, "product_quality")
+    out = _fold(j, F.col("p_product_id").alias("product_id"), F.col("p_product_name").alias("product_name"),
+                ratings=F.col("s_product_rating").cast("double") * F.col("sales"))
+    return conform_mart(out.select("product_id", "product_name",
+                                   (F.col("ratings") / F.col("sales")).alias("product_rating"),
+                                   F.col("sales").alias("total_reviews"), F.col("amount").alias("total_revenue"),
+                                   F.col("quantity").alias("total_quantity")), "product_quality")
 
 
 MART_BUILDERS = {
@@ -184,6 +198,19 @@ MART_BUILDERS = {
 # ---------------------------------------------------------------- chart summaries
 
 
+def sales_by_store_month(w: dict[str, DataFrame]) -> DataFrame:
+    """Revenue, units and sales per store and calendar month with sales.  Stores are told
+    apart by name, location, city and country."""
+    months = (F.year("sale_date").alias("sale_year"), F.month("sale_date").alias("sale_month"))
+    j = left_join_filled(_fact_totals(w, "store_id", *months), w["dim_store"], "store_id", "store_id", "d_")
+    j = left_join_filled(j, w["store_info"].select("store_id", "store_country"), "d_store_id", "store_id", "i_")
+    store = [F.col(f"d_{c}").alias(c) for c in ("store_name", "store_location", "store_city")]
+    return _fold(j, *store, F.col("i_store_country").alias("store_country"), "sale_year", "sale_month").select(
+        "store_name", "store_location", "store_city", "store_country", "sale_year", "sale_month",
+        F.col("amount").cast("decimal(15,2)").alias("total_revenue"), F.col("quantity").alias("total_quantity"),
+        "sales")
+
+
 def quality_distribution(product_quality_rows: DataFrame, width: float = 0.5) -> DataFrame:
     """Products and revenue per rating band of ``width``, from the stored float rating."""
     start = (F.floor(F.col("product_rating").cast("double") / F.lit(width)) * F.lit(width)).cast("double")

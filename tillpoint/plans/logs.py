@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillpoint.operators import sales_analysis as SA
 from tillpoint.operators import sales_log as SL
 from tillpoint.operators import versions as V
 from tillpoint.plans.storage import read_stored, write_table
@@ -139,3 +140,20 @@ def approx_distinct_customers_by_store(spark: SparkSession, source_dir: str) ->
 def approx_median_check_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated median and 90th percentile sale total per month of current sales."""
     return SL.approx_check_quantiles_by_month(_current(spark, source_dir))
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of each month's new customers came back in later months."""
+    return SA.customer_retention(_current(spark, source_dir))
+
+
+def restated_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each month's revenue has moved since the month closed."""
+    return SA.restated_revenue_by_month(decoded_log(spark, source_dir), spark.conf.get("spark.sql.session.timeZone"))
+
+
+def price_realization_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each product sold for against its list price on the day of each sale."""
+    return SA.price_realization_by_product(
+        _current(spark, source_dir), read_table(spark, source_dir, "products"),
+        read_table(spark, source_dir, "product_key_map"), spark.conf.get("spark.sql.session.timeZone"))

@@ -97,6 +97,11 @@ def product_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return _mart(spark, source_dir, "product_quality")
 
 
+def sales_by_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and sales per store and calendar month."""
+    return M.sales_by_store_month(read_warehouse(spark, warehouse_dir_for(spark, source_dir)))
+
+
 def quality_distribution(spark: SparkSession, source_dir: str, width: float = 0.5) -> DataFrame:
     """Products and revenue per product-rating band."""
     return M.quality_distribution(product_quality(spark, source_dir), width)
