@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.functions.codec import decode_key, is_tombstone_value, month_key
+from tillpoint.functions.codec import decode_key, encode_key, is_tombstone_value, month_key
 from tillpoint.operators.ordering import number_rows
 from tillpoint.operators.sale_rules import SALE_COLUMNS, SALE_TYPES, with_sale_fields
 
@@ -34,16 +34,17 @@ REASON_NOT_OBJECT = "not a json object"
 REASON_FIELD_RULE = "field rule"
 
 
-def classify_messages(log: DataFrame) -> DataFrame:
+def classify_messages(log: DataFrame, *carried: str) -> DataFrame:
     """Every message with its kind, decoded fields, raw value and quarantine reason.
 
     Columns: partition, offset, timestamp, key, value, kind, reason, sale_id (from
-    the key), then the sale fields (null unless kind is 'row').  The classification
+    the key), then the sale fields (null unless kind is 'row') and any ``carried``
+    columns of the log.  The classification
     is the expensive step of every log job; batch jobs write its result once and
     read the typed table afterwards."""
     text = F.col("value").cast("string")
     msgs = log.select(
-        "key", "value", "partition", "offset", "timestamp",
+        "key", "value", "partition", "offset", "timestamp", *carried,
         is_tombstone_value(F.col("value")).alias("_tomb"),
         F.is_valid_utf8(text).alias("_utf8"),
     )
@@ -70,7 +71,7 @@ def classify_messages(log: DataFrame) -> DataFrame:
         "partition", "offset", "timestamp", "key", "value", "kind",
         reason.alias("reason"),
         decode_key(F.col("key")).alias("sale_id"),
-        *out_fields,
+        *out_fields, *carried,
     )
 
 
@@ -87,6 +88,17 @@ def quarantine(classified: DataFrame) -> DataFrame:
     )
 
 
+def usable_repairs(quarantined: DataFrame, repairs: DataFrame) -> DataFrame:
+    """For each quarantined message the first repair, by ``repair_id``, that decodes to
+    a row or tombstone under the message's own key, classified in the message's
+    place.  Repairs of other messages and those that are still corrupt are left out."""
+    named = quarantined.select("partition", "offset", "timestamp", encode_key(F.col("sale_id")).alias("key")).join(
+        repairs.select("partition", "offset", "repair_id", "value"), ["partition", "offset"])
+    sound = classify_messages(named, "repair_id").where(F.col("kind") != "corrupt")
+    first = F.min_by(F.struct(*[c for c in sound.columns if c not in ("partition", "offset")]), "repair_id")
+    return sound.groupBy("partition", "offset").agg(first.alias("_r")).select("partition", "offset", "_r.*")
+
+
 def effective_messages(classified: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Messages that change state: tombstones and rows dated on or before ``as_of``.
     Corrupt messages and future-dated rows neither set nor delete."""

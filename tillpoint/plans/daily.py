@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillpoint.operators import marts as M
+from tillpoint.operators import sales_log as SL
+from tillpoint.operators import versions as V
 from tillpoint.operators import warehouse as W
 from tillpoint.operators.sales_log import STAGE_COLUMNS
-from tillpoint.plans import extracts, logs, reporting
-from tillpoint.plans.storage import read_stored
-from tillpoint.plans.warehouse_load import load_warehouse
+from tillpoint.plans import catalog_service, extracts, logs, people_service, reporting, sales_service
+from tillpoint.plans.storage import read_stored, write_tables
+from tillpoint.plans.warehouse_load import SOURCES, load_from_sources, load_warehouse
 from tillpoint.session import new_work_dir
+from tillpoint.sources.tables import read_table
 from tillpoint.streaming.sales_stream import SL_STAGE_SCHEMA
 
 
@@ -128,3 +131,21 @@ def daily_refresh(spark: SparkSession, source_dir: str, attempts: int = 2) -> Da
         step(table, lambda o=origin, t=table: extracts.refresh_category_totals(
             spark, source_dir, o, f"{run}/extracts", t)[0].count())
     return spark.createDataFrame(steps, "step string, rows bigint, attempts int, seconds double")
+
+
+def refresh_after_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Serve all waiting requests of the sales, people and product services, then rebuild
+    the warehouse and the marts from the results.  Returns the sales by product."""
+    _, log = sales_service.log_after_requests(spark, source_dir)
+    people = [people_service.run_requests(spark, source_dir, role, new_work_dir(spark, f"{role}-run"))
+              .withColumn("extracted_at", F.current_timestamp()) for role in ("customer", "seller")]
+    products = catalog_service.run_requests(spark, source_dir, new_work_dir(spark, "product-run"))
+    wdir = new_work_dir(spark, "warehouse")
+    current = {"current_sales": SL.current_sales(log), "current_people": V.person_rows(*people),
+               "current_products": products.withColumn("created_at", F.coalesce("created_at", F.current_timestamp()))}
+    write_tables(current, f"{wdir}/{SOURCES}")
+    load_from_sources(spark, {name: read_stored(spark, f"{wdir}/{SOURCES}", name) for name in current},
+                      read_table(spark, source_dir, "product_key_map"), wdir)
+    mdir = new_work_dir(spark, "marts")
+    reporting.refresh_marts(spark, wdir, mdir)
+    return read_stored(spark, mdir, "sales_by_product")

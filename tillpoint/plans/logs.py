@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillpoint.functions.codec import month_key
 from tillpoint.operators import sales_analysis as SA
 from tillpoint.operators import sales_log as SL
 from tillpoint.operators import versions as V
@@ -107,6 +108,35 @@ def stage_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
     return compact_stage(spark, stage_dir, new_work_dir(spark, "stage-compacted"))
 
 
+def replay_quarantine(spark: SparkSession, stage_dir: str, repairs: DataFrame, target_dir: str) -> DataFrame:
+    """Write the stage with repaired messages landed in their own places to
+    ``target_dir`` and return its surviving rows with the ``repair_id`` that landed
+    there.  Landed messages leave the quarantine, so a second replay changes nothing."""
+    quarantined = read_stored(spark, stage_dir, "quarantine")
+    write_table(SL.usable_repairs(quarantined, repairs), target_dir, "landed")
+    landed = read_stored(spark, target_dir, "landed")
+    fresh = landed.where(F.col("kind") == "row").select(
+        *SL.SALE_COLUMNS, month_key(F.col("sale_date")).alias("sale_yyyymm"), "partition", "offset", "repair_id")
+    rows = read_stored(spark, stage_dir, "rows").unionByName(fresh, allowMissingColumns=True)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_table(rows.repartitionByRange(parts, "sale_yyyymm", "sale_date", "store_city"), target_dir, "rows",
+                partition_by=["sale_yyyymm"], sort_by=["sale_date", "store_city", "product_id"])
+    removed = landed.where(F.col("kind") == "tombstone").select("sale_id", "partition", "offset")
+    write_table(read_stored(spark, stage_dir, "tombstones").unionByName(removed), target_dir, "tombstones")
+    write_table(quarantined.join(landed, ["partition", "offset"], "left_anti").select(*quarantined.columns),
+                target_dir, "quarantine")
+    return SL.apply_tombstones(read_stored(spark, target_dir, "rows"), read_stored(spark, target_dir, "tombstones")) \
+        .select(*SL.STAGE_COLUMNS, "repair_id")
+
+
+def stage_quarantine_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw stage after support's repairs of quarantined messages were fed back in."""
+    stage_dir = new_work_dir(spark, "stage")
+    write_stage(decoded_log(spark, source_dir), stage_dir)
+    return replay_quarantine(spark, stage_dir, read_table(spark, source_dir, "sale_log_repairs"),
+                             new_work_dir(spark, "stage-repaired"))
+
+
 def compact_stage(spark: SparkSession, stage_dir: str, target_dir: str) -> DataFrame:
     """Surviving rows only, partitioned by month, in ``target_dir``; the old folder
     stays readable until callers switch to the new one."""
