@@ -175,7 +175,13 @@ def run_people(start, requests, target):
         if e is not None:
             holders.setdefault(e, set()).add(("p", i))
     created, accepted = {}, {}
-    lookups = {}
+    lookups, contested = {}, {}
+
+    def note_holder(seq, others):
+        kind, who = min(others)
+        p = people[who] if kind == "p" else created[who]
+        contested[seq] = (who if kind == "p" else None, who if kind == "c" else None, p["first_name"], p["last_name"])
+
     for r in sorted(requests, key=lambda r: r["seq"]):
         op, pid, seq = r["op"], r["person_id"], r["seq"]
         ok = False
@@ -189,12 +195,17 @@ def run_people(start, requests, target):
             e = normalize(obj.get("email")) if obj.get("email") is not None else None
             if op == "create":
                 ok = not holders.get(e)
+                if not ok:
+                    note_holder(seq, holders[e])
                 if ok:
                     holders.setdefault(e, set()).add(("c", seq))
                     created[seq] = {f: (e if f == "email" else (as_int(obj.get(f)) if f == "age" else obj.get(f)))
                                     for f in fields}
             else:
-                ok = pid in people and (e is None or not (holders.get(e, set()) - {("p", pid)}))
+                others = holders.get(e, set()) - {("p", pid)} if e is not None else set()
+                ok = pid in people and not others
+                if pid in people and others:
+                    note_holder(seq, others)
                 if ok:
                     p = people[pid]
                     if e is not None:
@@ -215,7 +226,7 @@ def run_people(start, requests, target):
         else:
             ok = pid in people
         accepted[seq] = ok
-    run_people.lookups = lookups
+    run_people.lookups, run_people.contested = lookups, contested
     return accepted, people, created
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from test_sales_log import log_df, sale
 from tillpoint.functions.codec import avg2, decode_key, money
 from tillpoint.operators import sales_log as SL
-from tillpoint.plans import catalog_service, logs, sales_service
+from tillpoint.plans import catalog_service, logs, people_service, sales_service
 from tillpoint.sources.tables import read_table
 from tillpoint.plans.storage import read_stored
 from tillpoint.plans.warehouse_load import REJECTS, load_warehouse
@@ -40,6 +40,18 @@ def test_stage_ids_stay_over_runs(spark, source):
     assert first and sorted(first) == sorted(catalog_service.assign_stage_product_uuids(spark, source).collect())
 
 
+def test_person_ids_stay_and_are_not_given_twice(spark, source):
+    def ids(*seqs):
+        rows = [(s, "create", True, f"p{s}@shop.test") for s in seqs]  # made-up requests
+        decided = spark.createDataFrame(rows, "seq bigint, op string, accepted boolean, email_norm string")
+        return {r["seq"]: r["new_id"] for r in people_service.issue_ids(spark, source, "customer", decided).collect()}
+
+    top = read_table(spark, source, "customers").agg(F.max("id")).first()[0]
+    first, second = ids(5, 7, 9), ids(1, 2)
+    assert top < first[5] < first[7] < first[9] < second[1] < second[2]
+    assert ids(5, 7, 9) == first and ids(1, 2) == second and ids() == {}
+
+
 def test_cents_averages_and_long_keys(spark):
     row = spark.range(1).select(
         money(F.lit(10.004999999999999)).alias("a"), money(F.lit(-0.005)).alias("b"), money(F.lit(1e9)).alias("c"),

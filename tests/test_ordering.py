@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillpoint.operators.ordering import last_before, number_rows
+from tillpoint.operators.ordering import last_before, number_rows, sum_before
 
 
 def test_last_before_matches_a_plain_window_with_a_hot_key(spark):
@@ -19,6 +19,12 @@ def test_last_before_matches_a_plain_window_with_a_hot_key(spark):
     w = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     want = {(r["k"], r["seq"]): r["prev"] for r in df.select("k", "seq", F.last("v", True).over(w).alias("prev")).collect()}
     assert got == want
+    sums = {(r["k"], r["seq"]): r["n"] for r in sum_before(df, "k", "seq", F.length("v"), "n", buckets=16).collect()}
+    total, expected = {}, {}
+    for key, seq, value in sorted(rows, key=lambda r: r[1]):
+        expected[(key, seq)] = total.get(key, 0)
+        total[key] = total.get(key, 0) + len(value or "")
+    assert sums == expected
 
 
 def test_number_rows_gives_dense_positions_in_order(spark):

@@ -43,7 +43,36 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
     )
 
 
-def last_before(df: DataFrame, key: str, order: str, values: dict[str, Column], buckets: int = 1024) -> DataFrame:
+def _slice_of(df: DataFrame, order: str, buckets: int, bounds: tuple[int, int] | None) -> Column | None:
+    """The slice of the ``order`` range that a row falls into; None for an empty table."""
+    lo, hi = bounds or df.agg(F.min(order), F.max(order)).first()
+    if lo is None:
+        return None
+    width = max(1, (int(hi) - int(lo)) // buckets + 1)
+    return F.floor((F.col(order) - F.lit(int(lo))) / F.lit(width)).cast("bigint")
+
+
+def sum_before(df: DataFrame, key: str, order: str, value: Column, name: str, buckets: int = 1024,
+               bounds: tuple[int, int] | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same ``key`` with a smaller
+    ``order`` (0 when there is none).  Rows that tie count in an arbitrary order.
+
+    Slices the order range as ``last_before`` does, so that a hot key is spread out."""
+    part = _slice_of(df, order, buckets, bounds)
+    if part is None:
+        return df.withColumn(name, F.lit(0).cast("bigint"))
+    inside = Window.partitionBy(key, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    d = df.withColumn("_slice", part).withColumn("_v", value.cast("bigint"))
+    carried = d.groupBy(key, "_slice").agg(F.sum("_v").alias("_s")).select(
+        key, "_slice", F.sum("_s").over(earlier).alias("_carried"))
+    out = d.withColumn("_inside", F.sum("_v").over(inside)).join(carried, [key, "_slice"], "left")
+    zero = F.lit(0).cast("bigint")
+    return out.select(*df.columns, (F.coalesce("_inside", zero) + F.coalesce("_carried", zero)).alias(name))
+
+
+def last_before(df: DataFrame, key: str, order: str, values: dict[str, Column], buckets: int = 1024,
+                bounds: tuple[int, int] | None = None) -> DataFrame:
     """Add, for each name in ``values``, the last non-null value of that expression
     among the rows of the same ``key`` with a smaller ``order`` (null when none).
 
@@ -51,14 +80,13 @@ def last_before(df: DataFrame, key: str, order: str, values: dict[str, Column],
     Here the order range is cut into ``buckets`` slices: a window per (key, slice)
     scans inside each slice, an aggregate gives each slice's last value, and a
     second window over the small per-slice table carries values from earlier
-    slices.  A key holding a large share of all rows is spread over its slices."""
-    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+    slices.  A key holding a large share of all rows is spread over its slices.
+    ``bounds``, the smallest and greatest ``order``, saves the job that finds them."""
     names = list(values)
-    if bounds["lo"] is None:
+    part = _slice_of(df, order, buckets, bounds)
+    if part is None:
         return df.select("*", *[v.alias(n) for n, v in values.items()]).limit(0)
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, (hi - lo) // buckets + 1)
-    d = df.withColumn("_slice", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    d = df.withColumn("_slice", part)
     d = d.select("*", *[v.alias(f"_v_{n}") for n, v in values.items()])
     inside = Window.partitionBy(key, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     d = d.select("*", *[F.last(f"_v_{n}", ignorenulls=True).over(inside).alias(f"_in_{n}") for n in names])
