@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from test_sales_log import log_df, sale
 from tillpoint.functions.codec import avg2, decode_key, money
 from tillpoint.operators import sales_log as SL
-from tillpoint.plans import catalog_service, logs, people_service, sales_service
+from tillpoint.plans import catalog_service, daily, logs, people_service, sales_service
 from tillpoint.sources.tables import read_table
 from tillpoint.plans.storage import read_stored
-from tillpoint.plans.warehouse_load import REJECTS, load_warehouse
+from tillpoint.plans.warehouse_load import REJECTS, load_warehouse, upsert_fact
 
 
 @pytest.fixture()
@@ -35,6 +35,31 @@ def test_new_messages_and_large_totals(spark, source):
     assert [(r["sale_id"], r["sale_total_price"]) for r in rejects] == [(2, 123456789.5)]
 
 
+def test_merge_adds_new_stores_and_rejects(spark, source):
+    path = f"{source}/sale_log.parquet"
+    warehouse = f"{source}/warehouse"
+    log_df(spark, [(1, 0, 0, sale(1)), (2, 0, 1, sale(2))]).write.parquet(path)
+    load_warehouse(spark, source, warehouse)
+    # Made-up changes: a sale in a new store, a deleted sale, a total that is too large.
+    opened = json.dumps(json.loads(sale(3)) | {"store_name": "Harbour Kiosk"}).encode()
+    log_df(spark, [(3, 0, 2, opened), (2, 0, 3, None), (4, 0, 4, sale(4, total=123456789.5))]).write.mode(
+        "append").parquet(path)
+    key_map = read_table(spark, source, "product_key_map")
+    fact = upsert_fact(spark, logs.decoded_log(spark, source), warehouse, key_map)
+    stores = read_stored(spark, warehouse, "dim_store")
+    named = {r["sale_id"]: r["store_name"] for r in fact.join(stores, "store_id").collect()}
+    assert named == {1: json.loads(sale(1))["store_name"], 3: "Harbour Kiosk"}
+    assert read_stored(spark, warehouse, "store_info").count() == stores.count() == 2
+    rejects = read_stored(spark, f"{warehouse}/{REJECTS}", "sale_totals").collect()
+    assert [r["sale_id"] for r in rejects] == [4]
+
+    for _ in range(2):
+        audit = {r["table_name"]: (r["rows_read"], r["rows_written"])
+                 for r in daily.export_warehouse(spark, warehouse, f"{source}/target").collect()}
+    assert len(audit) == 13 and audit["fact_sales"] == (2, 2) and all(a == b for a, b in audit.values())
+    assert spark.read.parquet(f"{source}/target/sales.fact_sales").count() == 4
+
+
 def test_stage_ids_stay_over_runs(spark, source):
     first = catalog_service.assign_stage_product_uuids(spark, source).collect()
     assert first and sorted(first) == sorted(catalog_service.assign_stage_product_uuids(spark, source).collect())

@@ -10,8 +10,9 @@ table's schema, and an empty table is exported empty.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,31 +41,18 @@ def export_table(df: DataFrame, table: str, fmt: str, target: str, options: dict
         writer.save(f"{target}/{name}")
 
 
-def read_target(spark: SparkSession, table: str, fmt: str, target: str, options: dict[str, str] | None) -> DataFrame:
-    name = f"sales.{table}"
-    reader = spark.read.format(fmt)
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    if fmt == "jdbc":
-        return reader.option("dbtable", name).load()
-    return reader.load(f"{target}/{name}")
-
-
 def export_warehouse(spark: SparkSession, warehouse_dir: str, target: str, fmt: str = "parquet",
-                     options: dict[str, str] | None = None, mode: str = "append") -> DataFrame:
-    """Append (or overwrite) all thirteen tables to the target; one audit row per
-    table with rows read and rows the target gained."""
-    audit = []
-    for table in W.WAREHOUSE_TABLES:
+                     options: dict[str, str] | None = None, mode: str = "append", parallel: int = 4) -> DataFrame:
+    """Append (or overwrite) all thirteen tables to the target, ``parallel`` at a time; one
+    audit row per table with the rows it holds and the rows that went through the write."""
+    def export(table: str) -> tuple[str, int, int]:
         src = read_stored(spark, warehouse_dir, table)
-        rows_read = src.count()
-        try:
-            before = read_target(spark, table, fmt, target, options).count() if mode == "append" else 0
-        except Exception:
-            before = 0
-        export_table(src, table, fmt, target, options, mode)
-        after = read_target(spark, table, fmt, target, options).count()
-        audit.append((table, rows_read, after - before))
+        written = Observation()
+        export_table(src.observe(written, F.count(F.lit(1)).alias("rows")), table, fmt, target, options, mode)
+        return table, src.count(), written.get["rows"]
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        audit = list(pool.map(export, W.WAREHOUSE_TABLES))
     return spark.createDataFrame(audit, "table_name string, rows_read bigint, rows_written bigint")
 
 

@@ -127,15 +127,17 @@ def upsert_fact(spark: SparkSession, classified_log: DataFrame, warehouse_dir: s
 
     Per sale touched by an effective new message, the last such message decides:
     a row replaces (or inserts) the fact row, a tombstone removes it.  Untouched
-    rows stay; new stores extend the store map; the offsets move forward."""
+    rows stay; new stores extend the store map and the store tables; sales whose total
+    does not fit the fact go to the rejects; the offsets move forward."""
     state = f"{warehouse_dir}/{STATE}"
     maps = f"{warehouse_dir}/{MAPS}"
     offsets = read_stored(spark, state, "log_offsets")
     new = classified_log.join(offsets, "partition", "left").where(
         F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset"))).drop("last_offset")
-    last = SL.effective_messages(new, as_of)
-    changed = SL.current_sales(last, as_of).drop("partition", "offset")
-    touched = SL.last_per_key(SL.effective_messages(new, as_of)).select("sale_id")
+    write_table(SL.last_per_key(SL.effective_messages(new, as_of)).select("sale_id"), state, "touched_sales")
+    write_table(SL.current_sales(new, as_of).drop("partition", "offset"), state, "changed_sales")
+    touched = read_stored(spark, state, "touched_sales")
+    changed = read_stored(spark, state, "changed_sales")
 
     store_map = W.extend_key_map(W.store_keys(changed), W.STORE_KEY, "store_id",
                                  try_read_stored(spark, maps, "store_keys"))
@@ -148,6 +150,13 @@ def upsert_fact(spark: SparkSession, classified_log: DataFrame, warehouse_dir: s
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     write_table(merged.repartitionByRange(parts, "sale_id"), warehouse_dir, "fact_sales.next", sort_by=["sale_id"])
     write_table(read_stored(spark, warehouse_dir, "fact_sales.next"), warehouse_dir, "fact_sales")
+    stores = W.store_dims(changed, store_map)
+    for table in ("dim_store", "store_info"):
+        known = read_stored(spark, warehouse_dir, table).select("store_id")
+        write_table(W.conform(stores, table).join(known, "store_id", "left_anti"), warehouse_dir, table, mode="append")
+    rejects = f"{warehouse_dir}/{REJECTS}"
+    replace_table(read_stored(spark, rejects, "sale_totals").join(touched, "sale_id", "left_anti")
+                  .unionByName(W.rejected_totals(changed)), rejects, "sale_totals")
     moved = offsets.unionByName(new.groupBy("partition").agg(F.max("offset").alias("last_offset"))) \
         .groupBy("partition").agg(F.max("last_offset").alias("last_offset"))
     replace_table(moved, state, "log_offsets")
