@@ -60,6 +60,21 @@ def test_stage_stream_equals_batch(spark):
     assert _same(SS.read_stage(spark, stage), batch.select(*SL.STAGE_COLUMNS))
 
 
+def test_running_stage_stream_picks_up_new_files(spark):
+    landing, stage = new_work_dir(spark, "landing-test"), new_work_dir(spark, "stage-test")
+    _frame(spark, [(1, 0, 0, sale(1))]).write.parquet(landing)
+    query = SS.start_stage_ingest(SS.log_stream(spark, landing), stage, new_work_dir(spark, "ckpt-test"),
+                                  every="1 second")
+    try:
+        query.processAllAvailable()
+        _frame(spark, [(2, 0, 1, sale(2))]).write.mode("append").parquet(landing)
+        query.processAllAvailable()
+        assert query.isActive
+        assert sorted(r["sale_id"] for r in SS.read_stage(spark, stage).collect()) == [1, 2]
+    finally:
+        query.stop()
+
+
 def test_state_stream_equals_batch(spark):
     rows = _messages()
     landing = new_work_dir(spark, "landing-test")

@@ -48,10 +48,11 @@ def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_dir(root, name))
 
 
-def try_read_stored(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """The stored table, or None when it was never written."""
+def try_read_stored(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame | None:
+    """The stored table, or None when it was never written.  A table that may hold no
+    file yet, as a partitioned one without rows, needs its ``schema``."""
     try:
-        return spark.read.parquet(table_dir(root, name))
+        return (spark.read.schema(schema) if schema else spark.read).parquet(table_dir(root, name))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

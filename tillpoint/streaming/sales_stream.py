@@ -24,6 +24,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillpoint.functions.codec import money
 from tillpoint.operators import sales_log as SL
@@ -76,26 +77,38 @@ def write_stage_batch(batch: DataFrame, batch_id: int, stage_dir: str) -> None:
 
 def read_stage(spark: SparkSession, stage_dir: str) -> DataFrame:
     """Stage rows that no later tombstone of their sale removed."""
-    rows = try_read_stored(spark, stage_dir, "rows")
+    rows = try_read_stored(spark, stage_dir, "rows", SL_STAGE_SCHEMA)
     if rows is None:
         return spark.createDataFrame([], SL_STAGE_SCHEMA)
-    tombs = try_read_stored(spark, stage_dir, "tombstones")
+    tombs = try_read_stored(spark, stage_dir, "tombstones", TOMBSTONE_SCHEMA)
     if tombs is None:
-        tombs = spark.createDataFrame([], "sale_id bigint, partition int, offset bigint")
+        tombs = spark.createDataFrame([], TOMBSTONE_SCHEMA)
     return SL.apply_tombstones(rows, tombs.select("sale_id", "partition", "offset")).select(*SL.STAGE_COLUMNS)
 
 
+TOMBSTONE_SCHEMA = "sale_id bigint, partition int, offset bigint"
 SL_STAGE_SCHEMA = ("sale_id bigint, sale_date date, customer_id bigint, seller_id bigint, product_id bigint, "
                    "sale_quantity bigint, sale_total_price double, store_name string, store_location string, "
                    "store_city string, store_state string, store_country string, store_phone string, "
                    "store_email string, sale_yyyymm int, partition int, offset bigint")
 
 
+def _start(writer: DataStreamWriter, checkpoint_dir: str, every: str | None) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+
+
+def start_stage_ingest(stream: DataFrame, stage_dir: str, checkpoint_dir: str,
+                       every: str | None = None) -> StreamingQuery:
+    """Feed the stage with a micro-batch ``every`` interval (such as "1 minute") until the
+    query is stopped; without an interval, process what is available and end."""
+    return _start(stream.writeStream.foreachBatch(lambda b, i: write_stage_batch(b, i, stage_dir)),
+                  checkpoint_dir, every)
+
+
 def run_stage_ingest(stream: DataFrame, stage_dir: str, checkpoint_dir: str) -> None:
     """Process everything available into the stage, then stop."""
-    q = (stream.writeStream.foreachBatch(lambda b, i: write_stage_batch(b, i, stage_dir))
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    q.awaitTermination()
+    start_stage_ingest(stream, stage_dir, checkpoint_dir).awaitTermination()
 
 
 # ------------------------------------------------------------ current sales state
@@ -177,13 +190,17 @@ def write_changes_batch(changes: DataFrame, batch_id: int, state_dir: str) -> No
         changes.unpersist()
 
 
+def start_current_sales(stream: DataFrame, state_dir: str, checkpoint_dir: str,
+                        as_of: dt.date = SL.DEFAULT_AS_OF, every: str | None = None) -> StreamingQuery:
+    """Feed the change log and the monthly deltas; ``every`` as in ``start_stage_ingest``."""
+    return _start(current_sales_changes(stream, as_of).writeStream
+                  .foreachBatch(lambda b, i: write_changes_batch(b, i, state_dir)), checkpoint_dir, every)
+
+
 def run_current_sales(stream: DataFrame, state_dir: str, checkpoint_dir: str,
                       as_of: dt.date = SL.DEFAULT_AS_OF) -> None:
     """Process everything available into the change log and monthly deltas, then stop."""
-    q = (current_sales_changes(stream, as_of).writeStream
-         .foreachBatch(lambda b, i: write_changes_batch(b, i, state_dir))
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    q.awaitTermination()
+    start_current_sales(stream, state_dir, checkpoint_dir, as_of).awaitTermination()
 
 
 def _changes_since(spark: SparkSession, state_dir: str, compacted_dir: str | None, name: str) -> DataFrame:
