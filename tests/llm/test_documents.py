@@ -147,6 +147,17 @@ def test_language_model_base_score_and_gain(spark, small_dir, docs, none):
     assert language_model.score_texts(none, docs).count() == 0
 
 
+def test_language_model_learns_from_every_document(spark):
+    text = "left right " * 20_000
+    scores = []
+    for doc_id in range(3, 7):  # of both rounds
+        own = spark.createDataFrame([(doc_id, text)], "doc_id bigint, text string")
+        row = language_model.score_texts(own, own).first()
+        assert row["score"] > 0.9 * row["base_score"]
+        scores.append(row["score"])
+    assert scores == pytest.approx([scores[0]] * 4, rel=1e-6)
+
+
 def test_language_model_probabilities_sum_to_one():
     import numpy as np
 

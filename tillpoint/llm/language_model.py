@@ -6,8 +6,8 @@ within a file a token's probability follows its count.  The output softmax has t
 steps: the class of the next token, then the token within its class.
 
 Training.  Tasks train copies of the network on their documents by truncated
-backpropagation and Spark averages the weights; in each round another share of the
-training documents, picked by key, drives the steps.
+backpropagation and Spark averages the weights.  Each of the rounds takes its share of
+the training documents, picked by key, so that every document is learned from once.
 
 Scoring.  A task deals its documents over parallel lanes.  Every lane reads whole
 documents window by window and carries its state on, so that long documents cost what
@@ -37,7 +37,7 @@ CLASSES, WIDTH, FILES, STATE = 32, 64, 32, 16
 DICTIONARY, LONGEST = 131_072, 64
 TRAIN_WINDOW, PASSAGE, TRAIN_LANES = 16, 256, 128
 SCORE_WINDOW, SCORE_LANES = 64, 512
-ROUNDS, SHARES = 2, 16
+ROUNDS = 2
 CHUNK_BYTES = 10_000_000
 
 
@@ -149,20 +149,11 @@ class Network:
             state += fresh
         return states, state, steps
 
-    def soften(self, states: np.ndarray, weights: np.ndarray, bias: np.ndarray, chosen: np.ndarray):
-        """(softmax of each row before its division, the sums that divide it, ln P of the
-        chosen column), in memory that the next call uses again.  States lie within -1 and
-        1 and biases start below 0, so logits are small; the bound only guards the
-        exponential."""
-        if len(self.room) < len(states):
-            self.room = np.empty((len(states), max(WIDTH, CLASSES + FILES)), np.float32)
-        logits = np.matmul(states, weights, out=self.room[:len(states), :len(bias)])
-        logits += bias
-        np.minimum(logits, 80, out=logits)
-        picked = logits[np.arange(len(chosen)), chosen]
-        np.exp(logits, out=logits)
-        sums = logits @ np.ones(len(bias), np.float32)
-        return logits, sums[:, None], picked - np.log(sums)
+    def space(self, rows: int) -> np.ndarray:
+        """Memory for the logits of so many rows, used again by the next call."""
+        if len(self.room) < rows:
+            self.room = np.empty((rows, max(WIDTH, CLASSES + FILES)), np.float32)
+        return self.room[:rows]
 
     def outputs(self, states: np.ndarray, codes: np.ndarray, gradients: dict | None = None):
         """log P of each code after its state; with ``gradients``, adds those of the summed
@@ -170,41 +161,75 @@ class Network:
         w = self.w
         token = codes < CLASSES * WIDTH
         group = np.where(token, codes % CLASSES, codes - CLASSES * WIDTH + CLASSES)
-        shares, sums, found = self.soften(states, w["classes"], w["class_bias"], group)
+        shares = np.matmul(states, w["classes"], out=self.space(len(codes))[:, :CLASSES + FILES])
+        shares += w["class_bias"]
+        found = soften(shares, group, gradients is not None)
         if gradients is not None:
-            shares /= sums
-            shares[np.arange(len(codes)), group] -= 1
             gradients["classes"] += states.T @ shares
             gradients["class_bias"] += shares.sum(axis=0)
             back = shares @ w["classes"].T
         order = np.flatnonzero(token)
-        order = order[np.argsort(group[order].astype(np.int16), kind="stable")]
-        for own in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if order.size else []:
-            c, place = group[own[0]], codes[own] // CLASSES
-            given = states[own]
-            shares, sums, chosen = self.soften(given, w["words"][c], w["word_bias"][c], place)
-            found[own] += chosen
+        if order.size:
+            order = order[np.argsort(group[order].astype(np.int16), kind="stable")]
+            own, given = group[order], states[order]
+            begins = run_starts(own)
+            classes = [(own[i], slice(i, j)) for i, j in zip(begins, [*begins[1:], len(own)])]
+            shares = np.take(w["word_bias"], own, axis=0, out=self.space(len(own))[:, :WIDTH], mode="clip")
+            for c, rows in classes:
+                shares[rows] += given[rows] @ w["words"][c]
+            found[order] += soften(shares, codes[order] // CLASSES, gradients is not None)
             if gradients is not None:
-                shares /= sums
-                shares[np.arange(len(own)), place] -= 1
-                gradients["words"][c] += given.T @ shares
-                gradients["word_bias"][c] += shares.sum(axis=0)
-                back[own] += shares @ w["words"][c].T
+                gradients["word_bias"][own[begins]] += np.add.reduceat(shares, begins, axis=0)
+                for c, rows in classes:
+                    gradients["words"][c] += given[rows].T @ shares[rows]
+                    given[rows] = shares[rows] @ w["words"][c].T
+                back[order] += given
         return found if gradients is None else (found, back)
 
     def backward(self, codes, keep, states, steps, back, gradients) -> None:
         """Backpropagation through one window; nothing flows to the window before."""
-        w = self.w["gates"]
+        w = self.w["gates"].T.copy()
+        hold, fresh, own = (np.stack(x) for x in zip(*steps))
+        # hold acts on the old state and, inside the new one, on what it recalls.
+        to_new, slope = (1 - hold) * (1 - fresh * fresh), 2 * hold * (1 - hold)
+        to_hold = (states - fresh + to_new * own) * slope
+        d_inputs = np.empty((*codes.shape, 2 * STATE), np.float32)
+        d_both = np.empty_like(d_inputs)
         later = np.zeros_like(states[0])
         for t in range(len(codes) - 1, -1, -1):
-            hold, fresh, own = steps[t]
-            d_new = later * (1 - hold) * (1 - fresh * fresh)
-            # hold acts on the old state and, inside the new one, on what it recalls.
-            d_hold = (later * (states[t] - fresh) + d_new * own) * 2 * hold * (1 - hold)
-            np.add.at(gradients["inputs"], codes[t], np.hstack([d_hold, d_new]))
-            d_both = np.hstack([d_hold, d_new * hold])
-            gradients["gates"] += states[t].T @ d_both
-            later = (later * hold + d_both @ w.T + back[t]) * keep[t][:, None]
+            np.multiply(later, to_hold[t], out=d_inputs[t, :, :STATE])
+            np.multiply(later, to_new[t], out=d_inputs[t, :, STATE:])
+            d_both[t] = d_inputs[t]
+            d_both[t, :, STATE:] *= hold[t]
+            later *= hold[t]
+            later += d_both[t] @ w
+            later += back[t]
+            later *= keep[t][:, None]
+        gradients["gates"] += states.reshape(-1, STATE).T @ d_both.reshape(-1, 2 * STATE)
+        order = np.argsort(codes.ravel().astype(np.int16), kind="stable")
+        read = codes.ravel()[order]
+        begins = run_starts(read)
+        gradients["inputs"][read[begins]] += np.add.reduceat(d_inputs.reshape(-1, 2 * STATE)[order], begins, axis=0)
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
+
+
+def soften(logits: np.ndarray, chosen: np.ndarray, slopes: bool) -> np.ndarray:
+    """ln P of the chosen column of each row; with ``slopes``, leaves the gradients of
+    -ln P in ``logits``, which is overwritten in any case.  States lie within -1 and 1 and
+    biases start below 0, so logits are small; the bound only guards the exponential."""
+    np.minimum(logits, 80, out=logits)
+    picked = np.arange(len(chosen)), chosen
+    found = logits[picked]
+    np.exp(logits, out=logits)
+    sums = logits @ np.ones(logits.shape[1], np.float32)
+    if slopes:
+        logits /= sums[:, None]
+        logits[picked] -= 1
+    return found - np.log(sums)
 
 
 def deal(sizes: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -334,7 +359,7 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
 
 def train(texts: DataFrame, vocabulary: Vocabulary) -> Network:
     """The network after ROUNDS rounds over (share, text) rows; round r learns from the
-    rows of share r."""
+    rows of share r, and the shares 0 to ROUNDS - 1 are all rows."""
     spark = texts.sparkSession
     known, network = spark.sparkContext.broadcast(vocabulary), Network.start(vocabulary)
     for number in range(ROUNDS):
@@ -370,7 +395,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     stay, each with its own scores; other columns are ignored."""
     spark = documents.sparkSession
     learned = training.select(F.col("text").cast("binary").alias("text"), key_remainder(
-        F.concat_ws(":", F.lit("share"), F.col("doc_id").cast("string")), SHARES).alias("share"))
+        F.concat_ws(":", F.lit("share"), F.col("doc_id").cast("string")), ROUNDS).alias("share"))
     counts = land(count_tokens(learned.select("text")), "lm-counts")
     vocabulary = build_vocabulary(counts)
     known = spark.sparkContext.broadcast(vocabulary)
