@@ -26,9 +26,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one row of each near-duplicate group: that with the smallest id.
+
+    Rows are told apart by a number of their own, so different texts that share an id or
+    have none all stay; a row without an id is kept only if no row of its group has one."""
+    rows = land(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"))
+    kept = near_duplicates(rows.select(key.alias("doc_id"), "text")).where("doc_id.row = component_id.row")
+    return rows.join(kept.select(F.col("doc_id.row").alias("_row")), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -226,6 +226,16 @@ def test_edited_versions(spark, tmp_path, docs, none):
     assert version_sketch.compare_versions(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    import corpus_pipeline
+
+    first, second, third, fourth = (" ".join(f"{w}{i}" for i in range(40)) for w in ("ash", "birch", "cedar", "elm"))
+    rows = [(None, first), (None, second), (5, third), (5, fourth), (7, third), (None, fourth), (5, third)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, first), (None, second), (5, third), (5, fourth)])
+
+
 def test_pipeline_stages_keep_document_columns(spark, small_dir, none):
     import corpus_pipeline
 
