@@ -191,6 +191,14 @@ def test_license_places(spark, docs, none):
     assert licenses.scan_licenses(none).count() == 0 and licenses.scan_licenses(docs).count() == len(TEXTS)
 
 
+def test_non_commercial_licenses_are_told_apart(spark):
+    rows = spark.createDataFrame([
+        (1, "Creative Commons Attribution-NonCommercial 4.0"), (2, "Creative Commons Attribution 4.0"),
+        (3, "creative commons attribution non-commercial, Creative Commons Attribution")], "doc_id bigint, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(rows).collect()}
+    assert got == {1: "cc-by-nc", 2: "cc-by", 3: "cc-by,cc-by-nc"}
+
+
 def test_url_rules_and_models(spark):
     urls = ["https://a.example.net/en/1", "http://example.NET/de/2", "https://b.example.com/de/x?y=/en/", "http://c.org/fr/#a",
             "http://c.org/en/9", None, "", "no scheme", "http://net", "http://notexample.net.org/fr"]

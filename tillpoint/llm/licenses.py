@@ -6,7 +6,8 @@ phrases filed under it are laid over the file at the matching place, and a phras
 counts if all its words stand there.  Only then are neighbouring words looked at, so a
 file without licence words costs one pass over its words.
 
-A licence is found in a file when one of its key phrases stands there.
+A licence is found in a file when one of its key phrases stands there.  Where a longer
+key phrase goes on from a shorter one, only the longer one counts.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ KEY_PHRASES = {
     "redistribution and use in source and binary forms": "bsd",
     "permission to use copy modify and or distribute this software": "isc",
     "creative commons attribution": "cc-by",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
     "boost software license version 1": "bsl-1",
     "eclipse public license": "epl",
     "this is free and unencumbered software released into the public domain": "unlicense",
@@ -78,11 +81,21 @@ def scan_licenses(documents: DataFrame, base: dict[str, str] = BASE_PHRASES,
         places = F.filter(
             F.transform(words, lambda w, i: F.when(w.isin(list(anchors)), i)), lambda i: i.isNotNull())
 
+        def stands(phrase: list[str], start: Column) -> Column:
+            return F.slice(words, F.greatest(start, F.lit(0)) + 1, len(phrase)) == F.array(*map(F.lit, phrase))
+
+        def counts_at(phrase: list[str], is_base: bool, start: Column) -> Column:
+            found = stands(phrase, start)
+            for longer in [] if is_base else map(str.split, keys):
+                if len(longer) > len(phrase) and longer[:len(phrase)] == phrase:
+                    found = found & ~stands(longer, start)
+            return found
+
         def laid_over(place: Column) -> Column:
             tries = [
                 F.when(
                     (F.element_at(words, place + 1) == rarest) & (place >= offset)
-                    & (F.slice(words, F.greatest(place - offset, F.lit(0)) + 1, len(phrase)) == F.array(*map(F.lit, phrase))),
+                    & counts_at(phrase, is_base, place - offset),
                     F.struct((place - offset).cast("bigint").alias("at"), F.lit(label).alias("label"),
                              F.lit(is_base).alias("base"), F.lit(float(weight)).alias("weight")))
                 for rarest, filed in anchors.items() for offset, phrase, label, is_base, weight in filed]
