@@ -213,6 +213,14 @@ def test_url_rules_and_models(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_url_paths_keep_line_breaks(spark):
+    # Made-up malformed URLs.
+    urls = spark.createDataFrame([("http://example.com/de/a\nb",), ("http://example.com/de/\n",)], "url string")
+    host, path = url_filter.url_parts(F.col("url"))
+    assert [tuple(r) for r in urls.select(host, path).collect()] == [
+        ("example.com", "/de/a\nb"), ("example.com", "/de/\n")]
+
+
 def test_version_sketches_recover_the_difference(spark):
     rows = spark.range(40).select(F.transform(F.sequence(F.lit(0), F.col("id") * 20), lambda i: F.xxhash64(i)).alias("a"),
                                   F.transform(F.sequence(F.lit(5), F.lit(300)), lambda i: F.xxhash64(i)).alias("b"))

@@ -40,7 +40,7 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     case, and what follows up to ? or #.  Both are empty for null or without a ://."""
     after = F.when(F.instr(url, "://") > 0, F.expr("substring(url, instr(url, '://') + 3)")).otherwise("")
     shown = F.regexp_extract(after, r"^([^?#]*)", 1)
-    return lower_ascii(F.regexp_extract(shown, r"^([^/]*)", 1)), F.regexp_extract(shown, r"^[^/]*(.*)$", 1)
+    return lower_ascii(F.regexp_extract(shown, r"^([^/]*)", 1)), F.regexp_extract(shown, r"(?s)^[^/]*(.*)$", 1)
 
 
 def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -> Column:
