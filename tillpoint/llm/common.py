@@ -31,11 +31,12 @@ def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "documents")
 
 
-def land(df: DataFrame, label: str) -> DataFrame:
+def land(df: DataFrame, label: str, **options: str) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back: a step that
-    several later jobs use is computed once and survives lost executors."""
+    several later jobs use is computed once and survives lost executors.  ``options`` are
+    those of the Parquet writer."""
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -254,7 +254,8 @@ def remove_repeated_passages(documents: DataFrame, size: int = WINDOW, seed: int
             F.struct("doc_id", "text_key").alias("doc"), F.explode("seeds").alias("seed"))
         repeated = land(single.groupBy("seed").count().where("count > 1").select("seed"), "passages-repeated")
         chosen = land(single.join(repeated, "seed"), "passages-chosen").groupBy("doc").agg(F.collect_set("seed").alias("seeds"))
-        edges = land(repeated_edges(with_text(chosen.join(numbers, "doc")), size, seed), "passages-edges")
+        # The largest table by far; its places are in order, which zstd packs to a fifth.
+        edges = land(repeated_edges(with_text(chosen.join(numbers, "doc")), size, seed), "passages-edges", compression="zstd")
         paths = land(compact_paths(edges, longest), "passages-paths")
 
         def by_document(spans: DataFrame, place: str, *columns: str) -> DataFrame:
