@@ -31,7 +31,7 @@ def test_new_messages_and_large_totals(spark, source):
     assert logs.current_sales(spark, source).count() == 2
     load_warehouse(spark, source, f"{source}/warehouse")
     assert [r["sale_id"] for r in read_stored(spark, f"{source}/warehouse", "fact_sales").collect()] == [1]
-    rejects = read_stored(spark, f"{source}/warehouse/{REJECTS}", "sale_totals").collect()
+    rejects = read_stored(spark, f"{source}/warehouse", REJECTS).collect()
     assert [(r["sale_id"], r["sale_total_price"]) for r in rejects] == [(2, 123456789.5)]
 
 
@@ -50,7 +50,7 @@ def test_merge_adds_new_stores_and_rejects(spark, source):
     named = {r["sale_id"]: r["store_name"] for r in fact.join(stores, "store_id").collect()}
     assert named == {1: json.loads(sale(1))["store_name"], 3: "Harbour Kiosk"}
     assert read_stored(spark, warehouse, "store_info").count() == stores.count() == 2
-    rejects = read_stored(spark, f"{warehouse}/{REJECTS}", "sale_totals").collect()
+    rejects = read_stored(spark, warehouse, REJECTS).collect()
     assert [r["sale_id"] for r in rejects] == [4]
 
     for _ in range(2):

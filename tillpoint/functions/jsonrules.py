@@ -37,9 +37,6 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # Text that counts as a number: plain or with an exponent, but no NaN, Infinity or suffix.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# Closes the array that a text is parsed in, so that nothing may follow its one value.
-_END = "end of the value"
-
 _NUMERIC = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -53,9 +50,11 @@ def with_json_fields(df: DataFrame, text: Column, fields: dict[str, str], prefix
     struct_type = "struct<" + ", ".join(f"`{f}`: variant" for f in fields) + ">"
     # Of a key that an object repeats, the last value counts.
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    # The text is parsed in an array that its own hash closes, so nothing may follow its one value.
+    end = F.hex(F.xxhash64(text))
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')))
     out = df.withColumn(f"{p}_w", whole).withColumn(f"{p}_v", F.when(
-        F.try_variant_get(F.col(f"{p}_w"), "$[1]", "string") == _END, F.try_variant_get(F.col(f"{p}_w"), "$[0]", "variant")))
+        F.try_variant_get(F.col(f"{p}_w"), "$[1]", "string") == end, F.try_variant_get(F.col(f"{p}_w"), "$[0]", "variant")))
     out = out.withColumn(f"{p}_s", F.try_variant_get(F.col(f"{p}_v"), "$", struct_type))
     out = out.withColumn(f"{p}_json", F.col(f"{p}_v").isNotNull()).withColumn(f"{p}_obj", F.col(f"{p}_s").isNotNull())
 

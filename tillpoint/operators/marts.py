@@ -11,6 +11,9 @@ The fact is summed per key before the first join and again after each join that
 can merge keys, so joins see one row per member instead of every sale.  Sums and
 row counts are carried along, which keeps multiplied rows and averages exact.
 Partial aggregates combine hot products, customers or stores on the map side.
+
+These first sums also let a mart follow its fact: the rows that a merge took out are
+subtracted, those that it put in are added, and the joins run again over the sums.
 """
 
 from __future__ import annotations
@@ -49,6 +52,46 @@ MART_SORT = {
     "sales_by_supplier": ["supplier_id"], "product_quality": ["product_id"],
 }
 
+# The fact columns each mart first sums by.
+MART_KEYS = {
+    "sales_by_product": ("product_id",), "sales_by_customer": ("customer_id",),
+    "sales_by_time": ("sale_year", "sale_month"), "sales_by_store": ("store_id",),
+    "sales_by_supplier": ("supplier_id", "product_id"), "product_quality": ("product_id",),
+}
+
+# The warehouse tables each mart reads.
+MART_TABLES = {
+    "sales_by_product": ("fact_sales", "dim_products", "product_categories", "product_statistics"),
+    "sales_by_customer": ("fact_sales", "dim_customer", "customer_contact_info"),
+    "sales_by_time": ("fact_sales",),
+    "sales_by_store": ("fact_sales", "dim_store", "store_info"),
+    "sales_by_supplier": ("fact_sales", "dim_products", "dim_supplier", "supplier_info"),
+    "product_quality": ("fact_sales", "dim_products", "product_statistics"),
+}
+
+# The columns that tell a mart's rows apart.
+MART_GROUPS = {
+    "sales_by_product": ("product_id", "product_name", "category_name"),
+    "sales_by_customer": ("customer_id", "first_name", "last_name", "customer_country"),
+    "sales_by_time": ("sale_year", "sale_month"),
+    "sales_by_store": ("store_id", "store_name", "store_city", "store_country"),
+    "sales_by_supplier": ("supplier_id", "supplier_contact", "supplier_country"),
+    "product_quality": ("product_id", "product_name"),
+}
+
+FLAT_COLUMNS = (
+    "sale_id", "sale_date", "product_quantity", "total_amount",
+    "customer_id", "first_name", "last_name", "age", "customer_email", "customer_country", "customer_postal_code",
+    "pet_type", "pet_name", "pet_breed",
+    "seller_id", "seller_first_name", "seller_last_name", "seller_email", "seller_country", "seller_postal_code",
+    "store_id", "store_name", "store_location", "store_city", "store_state", "store_country", "store_phone", "store_email",
+    "supplier_id", "supplier_contact", "supplier_city", "supplier_address", "supplier_email", "supplier_phone",
+    "supplier_country",
+    "product_id", "product_name", "product_price", "category_name", "pet_category", "product_weight", "product_color",
+    "product_size", "product_material", "product_brand", "product_description", "product_rating", "product_reviews",
+    "product_release_date", "product_expiry_date",
+)
+
 # The revenue column of each mart, for reconciliation against the fact.
 REVENUE_COLUMN = {name: ("total_amount" if name == "sales_by_customer" else "total_revenue") for name in MART_NAMES}
 
@@ -89,11 +132,24 @@ def _fold(rows: DataFrame, *keys: str | Column, **sums: Column) -> DataFrame:
         F.sum("sales").alias("sales"), *[F.sum(value).alias(name) for name, value in sums.items()])
 
 
-def _fact_totals(w: dict[str, DataFrame], *keys: str | Column) -> DataFrame:
-    """The fact summed per key, before any join."""
-    return w["fact_sales"].groupBy(*keys).agg(
-        F.sum("total_amount").alias("amount"), F.sum("product_quantity").alias("quantity"),
-        F.count(F.lit(1)).alias("sales"))
+def fact_totals(fact: DataFrame, *keys: str) -> DataFrame:
+    """The fact summed per key, before any join.  Rows with a ``share`` count that often."""
+    share = F.col("share") if "share" in fact.columns else F.lit(1)
+    dated = fact.withColumns({"sale_year": F.year("sale_date"), "sale_month": F.month("sale_date")})
+    return dated.groupBy(*keys).agg(
+        F.sum(F.col("total_amount") * share).cast("decimal(38,2)").alias("amount"),
+        F.sum(F.col("product_quantity") * share).alias("quantity"), F.sum(share.cast("bigint")).alias("sales"))
+
+
+def moved_totals(totals: DataFrame, changes: DataFrame, *keys: str) -> DataFrame:
+    """Totals of a fact after ``changes``, given those before: the shares that were taken out
+    and put in are added up, and keys whose last sale is gone go."""
+    return _fold(totals.unionByName(fact_totals(changes, *keys)), *keys).where("sales > 0")
+
+
+def _fact_totals(w: dict[str, DataFrame], *keys: str) -> DataFrame:
+    """The sums a mart starts from: those given with the warehouse, or new ones."""
+    return w["fact_totals"] if "fact_totals" in w else fact_totals(w["fact_sales"], *keys)
 
 
 def _average_check() -> Column:
@@ -132,13 +188,10 @@ def sales_by_customer(w: dict[str, DataFrame]) -> DataFrame:
 
 
 def sales_by_time(w: dict[str, DataFrame]) -> DataFrame:
-    f = w["fact_sales"]
-    out = f.groupBy(F.year("sale_date").alias("sale_year"), F.month("sale_date").alias("sale_month")).agg(
-        F.sum("total_amount").alias("total_revenue"),
-        F.sum("product_quantity").alias("total_quantity"),
-        avg2(F.sum(F.col("product_quantity").cast("decimal(38,0)") * 100), F.count(F.lit(1))).alias("avg_order_size"),
-    )
-    return conform_mart(out, "sales_by_time")
+    units = F.col("quantity").cast("decimal(38,0)") * 100
+    return conform_mart(_fact_totals(w, "sale_year", "sale_month").select(
+        "sale_year", "sale_month", F.col("amount").alias("total_revenue"), F.col("quantity").alias("total_quantity"),
+        avg2(units, F.col("sales")).alias("avg_order_size")), "sales_by_time")
 
 
 def sales_by_store(w: dict[str, DataFrame]) -> DataFrame:
@@ -185,6 +238,26 @@ def product_quality(w: dict[str, DataFrame]) -> DataFrame:
                                    F.col("quantity").alias("total_quantity")), "product_quality")
 
 
+def compare_marts(before: DataFrame, after: DataFrame, name: str) -> DataFrame:
+    """One row: how many rows a mart had and has, which were added, removed or changed, and
+    its revenue before and after."""
+    groups, revenue = MART_GROUPS[name], REVENUE_COLUMN[name]
+    rest = F.struct(*[c for c in before.columns if c not in groups])
+    old = before.select(*groups, rest.alias("old"), F.col(revenue).alias("revenue_old"))
+    new = after.select(*groups, rest.alias("new"), F.col(revenue).alias("revenue_new"))
+    both = old.join(new, list(groups), "full")
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(38,2)")
+
+    return both.agg(
+        F.count("old").alias("rows_before"), F.count("new").alias("rows_after"),
+        F.count_if(F.col("old").isNull()).alias("added"), F.count_if(F.col("new").isNull()).alias("removed"),
+        F.count_if(F.col("old") != F.col("new")).alias("changed"),
+        total("revenue_old").alias("revenue_before"), total("revenue_new").alias("revenue_after"),
+    ).select(F.lit(name).alias("mart_name"), "*")
+
+
 MART_BUILDERS = {
     "sales_by_product": sales_by_product,
     "sales_by_customer": sales_by_customer,
@@ -201,8 +274,7 @@ MART_BUILDERS = {
 def sales_by_store_month(w: dict[str, DataFrame]) -> DataFrame:
     """Revenue, units and sales per store and calendar month with sales.  Stores are told
     apart by name, location, city and country."""
-    months = (F.year("sale_date").alias("sale_year"), F.month("sale_date").alias("sale_month"))
-    j = left_join_filled(_fact_totals(w, "store_id", *months), w["dim_store"], "store_id", "store_id", "d_")
+    j = left_join_filled(_fact_totals(w, "store_id", "sale_year", "sale_month"), w["dim_store"], "store_id", "store_id", "d_")
     j = left_join_filled(j, w["store_info"].select("store_id", "store_country"), "d_store_id", "store_id", "i_")
     store = [F.col(f"d_{c}").alias(c) for c in ("store_name", "store_location", "store_city")]
     return _fold(j, *store, F.col("i_store_country").alias("store_country"), "sale_year", "sale_month").select(
@@ -211,6 +283,33 @@ def sales_by_store_month(w: dict[str, DataFrame]) -> DataFrame:
         "sales")
 
 
+def flat_sales(w: dict[str, DataFrame]) -> DataFrame:
+    """One wide row per sale: the fact with all columns of its customer, seller, store,
+    supplier and product, type defaults where there is no such member.
+
+    The tables of a member are joined with each other first, so the fact is dealt out
+    once per kind of member.  It is the left side of plain joins, which Spark splits where
+    one member has a large share of the sales."""
+    def member(first: str, *more: str) -> DataFrame:
+        key, joined = w[first].columns[0], w[first]
+        for table in more:
+            joined = joined.join(w[table], key, "left")
+        return joined
+
+    products = member("dim_products", "product_statistics").join(
+        w["product_categories"].withColumnRenamed("category_id", "product_category"), "product_category", "left")
+    members = [
+        member("dim_customer", "customer_contact_info", "customer_pet_info"),
+        member("dim_seller", "seller_contact_info"), member("dim_store", "store_info"),
+        member("dim_supplier", "supplier_info"), products.drop("product_category"),
+    ]
+    flat, types = w["fact_sales"], {}
+    for m, key in zip(members, ("customer_id", "seller_id", "store_id", "supplier_id", "product_id")):
+        flat = flat.join(m, key, "left")
+        types |= dict(m.dtypes)
+    return flat.select(*[F.coalesce(F.col(c), _default(types[c])).alias(c) if c in types else F.col(c) for c in FLAT_COLUMNS])
+
+
 def quality_distribution(product_quality_rows: DataFrame, width: float = 0.5) -> DataFrame:
     """Products and revenue per rating band of ``width``, from the stored float rating."""
     start = (F.floor(F.col("product_rating").cast("double") / F.lit(width)) * F.lit(width)).cast("double")

@@ -4,7 +4,8 @@ A log message has a key (the sale id as 8 big-endian bytes) and a value (the who
 sale as UTF-8 JSON, or a tombstone).  Creates and updates look the same; a
 tombstone deletes the key.  Each message is classified once as ``row``,
 ``tombstone`` or ``corrupt``; corrupt messages never delete anything and are kept
-aside with their raw bytes.
+aside with their raw bytes.  A message whose key does not fit a sale id is corrupt too,
+even without a value.
 
 All state is per key, and a key always stays in one log partition, so "last
 message per key" is an aggregate by key ordered by offset.  It runs as a partial
@@ -28,6 +29,7 @@ DEFAULT_AS_OF = dt.date(2025, 6, 30)
 DECODED_COLUMNS = ("partition", "offset", "kind") + SALE_COLUMNS
 
 # Reason texts of quarantined messages.
+REASON_BAD_KEY = "key is no sale id"
 REASON_BAD_UTF8 = "invalid utf-8"
 REASON_BAD_JSON = "invalid json"
 REASON_NOT_OBJECT = "not a json object"
@@ -50,14 +52,17 @@ def classify_messages(log: DataFrame, *carried: str) -> DataFrame:
     )
     msgs = with_sale_fields(msgs, F.when(~F.col("_tomb") & F.col("_utf8"), text), with_sale_id=False)
     field_reasons = F.col("field_reasons")
+    no_id = decode_key(F.col("key")).isNull()
     msgs = msgs.withColumn(
         "kind",
-        F.when(F.col("_tomb"), F.lit("tombstone"))
+        F.when(no_id, F.lit("corrupt"))
+        .when(F.col("_tomb"), F.lit("tombstone"))
         .when(F.col("b_obj") & (F.size(field_reasons) == 0), F.lit("row"))
         .otherwise(F.lit("corrupt")),
     )
     reason = (
-        F.when(F.col("_tomb"), F.lit(None).cast("string"))
+        F.when(no_id, F.lit(REASON_BAD_KEY))
+        .when(F.col("_tomb"), F.lit(None).cast("string"))
         .when(~F.col("_utf8"), F.lit(REASON_BAD_UTF8))
         .when(~F.col("b_json"), F.lit(REASON_BAD_JSON))
         .when(~F.col("b_obj"), F.lit(REASON_NOT_OBJECT))

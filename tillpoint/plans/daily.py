@@ -106,9 +106,10 @@ def daily_refresh(spark: SparkSession, source_dir: str, attempts: int = 2) -> Da
                 if attempt == attempts:
                     raise
 
-    step("current_sales", lambda: logs.current_sales(spark, source_dir).count())
+    log = logs.decoded_log(spark, source_dir)
+    step("current_sales", lambda: SL.current_sales(log).count())
     stage_dir = f"{run}/stage"
-    step("stage", lambda: (logs.write_stage(logs.decoded_log(spark, source_dir), stage_dir),
+    step("stage", lambda: (logs.write_stage(log, stage_dir),
                            logs.read_stage(spark, stage_dir).count())[1])
     wdir = f"{run}/warehouse"
     step("warehouse_load", lambda: load_warehouse(spark, source_dir, wdir).agg(F.sum("row_count")).first()[0])

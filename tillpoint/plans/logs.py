@@ -1,33 +1,79 @@
 """Batch jobs over the sales log: decoding, replay, compaction, listing and checks.
 
-Decoding (UTF-8 check, JSON parse, field rules) is the expensive step, so each job
-first writes the classified log once as a typed table in its work folder and
-works from that table.  Every call reads the log anew, so messages that arrived
-since the last one count.
+Decoding (UTF-8 check, JSON parse, field rules) is the expensive step, so each message is
+decoded once.  The typed table stays under the shared checkpoint folder, with the last
+offset of every log partition, and each job adds the messages behind those.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.functions.codec import month_key
 from tillpoint.operators import sales_analysis as SA
 from tillpoint.operators import sales_log as SL
 from tillpoint.operators import versions as V
-from tillpoint.plans.storage import read_stored, write_table
-from tillpoint.session import new_work_dir
+from tillpoint.plans.storage import read_stored, replace_table, try_read_stored, write_table
+from tillpoint.session import new_work_dir, state_dir
 from tillpoint.sources.tables import read_table
 
 
+def _seal() -> Column:
+    """What a message is recognised by when a log is read again."""
+    return F.xxhash64("key", "value", "timestamp")
+
+
+#: Up to so many batches of decoded messages are read side by side; then they become one.
+MOST_BATCHES = 32
+
+BATCHES = "folder string, partition int, last_offset bigint, seal bigint"
+
+
+def _behind(ends: dict[int, int]) -> Column:
+    """Messages after the last known offset of their partition.  Written as comparisons
+    with constants, so that files and row groups of old messages are skipped."""
+    known = [(F.col("partition") == p) & (F.col("offset") > last) for p, last in ends.items()]
+    return reduce(Column.__or__, known, ~F.col("partition").isin(*ends))
+
+
 def decoded_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The log of ``source_dir`` as it is now, classified and written once for the
-    calling job."""
-    d = new_work_dir(spark, "decoded-log")
-    write_table(SL.classify_messages(spread(read_table(spark, source_dir, "sale_log"))), d, "decoded_log")
-    return read_stored(spark, d, "decoded_log")
+    """The log of ``source_dir`` as it is now, classified.  Only messages that arrived
+    since the last call are decoded; a log that lost a known last message, as one that
+    was replaced does, is decoded anew."""
+    log = read_table(spark, source_dir, "sale_log")
+    state = state_dir(spark, source_dir, "decoded-log")
+    stored = try_read_stored(spark, state, "batches", BATCHES)
+    known = stored.collect() if stored is not None else []  # a row per batch and log partition
+    last = {}
+    for r in known:
+        if r["partition"] not in last or r["last_offset"] > last[r["partition"]]["last_offset"]:
+            last[r["partition"]] = r
+    if last:
+        at = reduce(Column.__or__, [(F.col("partition") == p) & (F.col("offset") == r["last_offset"]) for p, r in last.items()])
+        found = {(r["partition"], r["seal"]) for r in log.where(at).select("partition", _seal().alias("seal")).distinct().collect()}
+        if not all((p, r["seal"]) in found for p, r in last.items()):
+            known, last = [], {}
+    new = log.where(_behind({p: r["last_offset"] for p, r in last.items()})) if last else log
+    ends = new.groupBy("partition").agg(
+        F.max("offset").alias("last_offset"), F.max_by(_seal(), F.struct("offset", _seal())).alias("seal")).collect()
+    folders = sorted({r["folder"] for r in known})
+    if ends or not folders:
+        until = reduce(Column.__or__, [(F.col("partition") == r["partition"]) & (F.col("offset") <= r["last_offset"])
+                                       for r in ends], F.lit(False))
+        fresh = SL.classify_messages(spread(new.where(until)))
+        if len(folders) >= MOST_BATCHES:
+            fresh = spark.read.parquet(*folders).unionByName(fresh)
+            known, ends = [], [r for r in last.values() if r["partition"] not in {e["partition"] for e in ends}] + ends
+        folder = write_table(fresh, state, f"messages-{uuid.uuid4().hex[:12]}")
+        rows = [tuple(r) for r in known] + [(folder, r["partition"], r["last_offset"], r["seal"]) for r in ends]
+        replace_table(spark.createDataFrame(rows, BATCHES).coalesce(1), state, "batches")
+        folders = sorted({r["folder"] for r in known} | {folder})
+    return spark.read.parquet(*folders)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -2,13 +2,16 @@
 
 Every function here takes ``(spark, source_dir)``: it reads the raw tables in
 ``source_dir``, keeps its tables under a fresh folder of the shared checkpoint
-folder, and returns the result as a DataFrame.  Each report loads the warehouse
-anew; to build several from one load, use ``mart_refresh`` or ``refresh_marts``.
+folder, and returns the result as a DataFrame.  Each report computes the warehouse tables
+it reads, and only those; to build several from one load, use ``mart_refresh`` or
+``refresh_marts``, and to follow new sales without a rebuild ``update_marts``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,43 +19,76 @@ from pyspark.sql import functions as F
 from tillpoint.operators import marts as M
 from tillpoint.operators import sales_log as SL
 from tillpoint.operators import warehouse as W
-from tillpoint.plans.storage import read_stored, write_tables
-from tillpoint.plans.warehouse_load import load_warehouse, read_warehouse
+from tillpoint.plans.storage import current_versions, read_all_stored, read_stored, replace_tables, write_table
+from tillpoint.plans.warehouse_load import (CHANGES, SOURCES, fact_version, load_warehouse, read_warehouse,
+                                           tables_for_report)
 from tillpoint.session import new_work_dir
 
 
-def warehouse_dir_for(spark: SparkSession, source_dir: str, as_of: dt.date = SL.DEFAULT_AS_OF) -> str:
-    """Load the warehouse from the tables of ``source_dir`` as they are now; returns its
-    folder."""
+def warehouse_dir_for(spark: SparkSession, source_dir: str, as_of: dt.date = SL.DEFAULT_AS_OF,
+                      tables: Iterable[str] = W.WAREHOUSE_TABLES) -> str:
+    """Load ``tables`` of the warehouse from the raw tables of ``source_dir`` as they are now;
+    returns the warehouse's folder."""
     wdir = new_work_dir(spark, "warehouse")
-    load_warehouse(spark, source_dir, wdir, as_of)
+    load_warehouse(spark, source_dir, wdir, as_of, tables)
     return wdir
 
 
+def loaded(spark: SparkSession, source_dir: str, *tables: str) -> dict[str, DataFrame]:
+    """Warehouse tables from one load."""
+    return read_warehouse(spark, warehouse_dir_for(spark, source_dir, tables=tables), tables)
+
+
 def refresh_marts(spark: SparkSession, warehouse_dir: str, marts_dir: str,
                   names: tuple[str, ...] = M.MART_NAMES) -> DataFrame:
     """Rebuild the marts from the warehouse, replacing their contents, and report
     rows and revenue per mart.  An empty fact leaves empty marts."""
+    w = read_warehouse(spark, warehouse_dir, {t for name in names for t in M.MART_TABLES[name]})
+    replace_tables({name: M.MART_BUILDERS[name](w) for name in names}, marts_dir,
+                   sort_by={name: M.MART_SORT[name] for name in names})
+    return reduce(DataFrame.unionByName, [
+        rows.agg(F.count(F.lit(1)).alias("row_count"), F.sum(M.REVENUE_COLUMN[name]).alias("revenue"))
+        .select(F.lit(name).alias("mart_name"), "row_count",
+                F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)").alias("total_revenue"))
+        for name, rows in read_all_stored(spark, marts_dir, names).items()])
+
+
+TOTALS = "_totals"
+
+
+def update_marts(spark: SparkSession, warehouse_dir: str, marts_dir: str) -> DataFrame:
+    """Bring all marts up to date with the warehouse and report what moved in each.
+
+    Each mart keeps the sums of the fact it was built from, with the fact's version.  If one
+    merge has happened since, what it took out and put in moves these sums; otherwise they
+    are summed anew.  The joins then run over the sums, not over the sales."""
+    version, totals_dir = fact_version(spark, warehouse_dir), f"{marts_dir}/{TOTALS}"
     w = read_warehouse(spark, warehouse_dir)
-    write_tables({name: M.MART_BUILDERS[name](w) for name in names}, marts_dir,
-                 sort_by={name: M.MART_SORT[name] for name in names})
-    summaries = []
-    for name in names:
-        rows = read_stored(spark, marts_dir, name)
-        summaries.append(rows.agg(F.count(F.lit(1)).alias("row_count"),
-                                  F.sum(M.REVENUE_COLUMN[name]).cast("decimal(38,2)").alias("total_revenue"))
-                         .select(F.lit(name).alias("mart_name"), "row_count",
-                                 F.coalesce("total_revenue", F.lit(0).cast("decimal(38,2)")).alias("total_revenue")))
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out
+    held = current_versions(spark, totals_dir)
+    totals = {}
+    for name, keys in M.MART_KEYS.items():
+        after = f"{name}-{version}"
+        if after in held:
+            continue
+        if f"{name}-{version - 1}" in held:
+            changes = read_stored(spark, warehouse_dir, CHANGES)
+            totals[after] = M.moved_totals(read_stored(spark, totals_dir, f"{name}-{version - 1}"), changes, *keys)
+        else:
+            totals[after] = M.fact_totals(w["fact_sales"], *keys)
+    if totals:
+        replace_tables(totals, totals_dir)
+    sums = read_all_stored(spark, totals_dir, [f"{name}-{version}" for name in M.MART_NAMES])
+    before = read_all_stored(spark, marts_dir, M.MART_NAMES)
+    replace_tables({name: M.MART_BUILDERS[name](w | {"fact_totals": sums[f"{name}-{version}"]}) for name in M.MART_NAMES},
+                   marts_dir, sort_by=M.MART_SORT)
+    after = read_all_stored(spark, marts_dir, M.MART_NAMES)
+    return reduce(DataFrame.unionByName, [M.compare_marts(before[name], after[name], name) for name in M.MART_NAMES])
 
 
 def _mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    wdir = warehouse_dir_for(spark, source_dir)
     mdir = new_work_dir(spark, "marts")
-    refresh_marts(spark, wdir, mdir, (name,))
+    write_table(M.MART_BUILDERS[name](tables_for_report(spark, source_dir, M.MART_TABLES[name])), mdir, name,
+                sort_by=M.MART_SORT[name])
     return read_stored(spark, mdir, name)
 
 
@@ -99,7 +135,14 @@ def product_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, units and sales per store and calendar month."""
-    return M.sales_by_store_month(read_warehouse(spark, warehouse_dir_for(spark, source_dir)))
+    return M.sales_by_store_month(tables_for_report(spark, source_dir, M.MART_TABLES["sales_by_store"]))
+
+
+def flat_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole warehouse as one wide table of sales, written for charts."""
+    out = new_work_dir(spark, "flat-sales")
+    write_table(M.flat_sales(loaded(spark, source_dir, *W.WAREHOUSE_TABLES)), out, "flat_sales")
+    return read_stored(spark, out, "flat_sales")
 
 
 def quality_distribution(spark: SparkSession, source_dir: str, width: float = 0.5) -> DataFrame:
@@ -125,50 +168,47 @@ def quantity_by_supplier_country(spark: SparkSession, source_dir: str) -> DataFr
 # ------------------------------------------------------------- single-table loads
 
 
-def _loaded(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    return read_stored(spark, warehouse_dir_for(spark, source_dir), table)
+def _joined(spark: SparkSession, source_dir: str, *tables: str) -> DataFrame:
+    """Tables of one member, loaded together and joined on its id."""
+    w = loaded(spark, source_dir, *tables)
+    return reduce(lambda a, b: a.join(b, a.columns[0]), [w[t] for t in tables])
 
 
 def load_customer_dims(spark: SparkSession, source_dir: str) -> DataFrame:
     """dim_customer joined with customer_contact_info, as loaded."""
-    d = _loaded(spark, source_dir, "dim_customer")
-    c = _loaded(spark, source_dir, "customer_contact_info")
-    return d.join(c, "customer_id")
+    return _joined(spark, source_dir, "dim_customer", "customer_contact_info")
 
 
 def load_seller_dims(spark: SparkSession, source_dir: str) -> DataFrame:
     """dim_seller joined with seller_contact_info, as loaded."""
-    return _loaded(spark, source_dir, "dim_seller").join(_loaded(spark, source_dir, "seller_contact_info"), "seller_id")
+    return _joined(spark, source_dir, "dim_seller", "seller_contact_info")
 
 
 def load_store_dims(spark: SparkSession, source_dir: str) -> DataFrame:
     """dim_store joined with store_info: one row per distinct store of current sales."""
-    d = _loaded(spark, source_dir, "dim_store")
-    i = _loaded(spark, source_dir, "store_info")
-    return d.join(i, "store_id").select("store_id", "store_name", "store_location", "store_city", "store_country",
-                                        "store_state", "store_phone", "store_email")
+    return _joined(spark, source_dir, "dim_store", "store_info").select(
+        "store_id", "store_name", "store_location", "store_city", "store_country", "store_state", "store_phone",
+        "store_email")
 
 
 def load_supplier_dims(spark: SparkSession, source_dir: str) -> DataFrame:
     """dim_supplier joined with supplier_info."""
-    d = _loaded(spark, source_dir, "dim_supplier")
-    i = _loaded(spark, source_dir, "supplier_info")
-    return d.join(i, "supplier_id").select("supplier_id", "supplier_contact", "supplier_city", "supplier_address",
-                                           "supplier_email", "supplier_phone", "supplier_country")
+    return _joined(spark, source_dir, "dim_supplier", "supplier_info").select(
+        "supplier_id", "supplier_contact", "supplier_city", "supplier_address", "supplier_email", "supplier_phone",
+        "supplier_country")
 
 
 def load_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category ids and names with the number of current products in each."""
-    wdir = warehouse_dir_for(spark, source_dir)
-    cats = read_stored(spark, wdir, "product_categories")
-    products_now = read_stored(spark, f"{wdir}/_sources", "current_products")
-    return W.categories(products_now, cats)
+    wdir = warehouse_dir_for(spark, source_dir, tables=("product_categories",))
+    products_now = read_stored(spark, f"{wdir}/{SOURCES}", "current_products")
+    return W.categories(products_now, read_stored(spark, wdir, "product_categories"))
 
 
 def load_product_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     """dim_products with the category name in place of its id."""
-    p = _loaded(spark, source_dir, "dim_products")
-    c = _loaded(spark, source_dir, "product_categories")
+    w = loaded(spark, source_dir, "dim_products", "product_categories")
+    p, c = w["dim_products"], w["product_categories"]
     j = p.join(c, p["product_category"] == c["category_id"], "left")
     return j.select("product_id", "product_name", "product_price",
                     F.coalesce(F.col("category_name"), F.lit("")).alias("category_name"),
@@ -178,14 +218,14 @@ def load_product_dim(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_product_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """product_statistics, as loaded."""
-    return _loaded(spark, source_dir, "product_statistics")
+    return _joined(spark, source_dir, "product_statistics")
 
 
 def load_customer_pets(spark: SparkSession, source_dir: str) -> DataFrame:
     """customer_pet_info, as loaded."""
-    return _loaded(spark, source_dir, "customer_pet_info")
+    return _joined(spark, source_dir, "customer_pet_info")
 
 
 def load_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """fact_sales, as loaded."""
-    return _loaded(spark, source_dir, "fact_sales")
+    return _joined(spark, source_dir, "fact_sales")

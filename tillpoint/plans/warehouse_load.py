@@ -1,14 +1,16 @@
 """Warehouse load job: current sales, people and products into thirteen tables.
 
-The three sources are computed once and written under ``<warehouse>/_sources`` so
-that every dimension reads a materialized table instead of re-running the log
-replay; the key maps live under ``<warehouse>/_maps`` and are extended, never
-renumbered, on each reload.
+The sources that the wanted tables need are computed once and written under
+``<warehouse>/_sources``, so that no table replays the log again.  The key maps live
+under ``<warehouse>/_maps`` and are extended, never renumbered, on each reload.  All
+tables of a load or a merge become current in one step, with the log offsets they cover.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,108 +19,143 @@ from tillpoint.operators import sales_log as SL
 from tillpoint.operators import versions as V
 from tillpoint.operators import warehouse as W
 from tillpoint.plans.logs import decoded_log
-from tillpoint.plans.storage import read_stored, replace_table, try_read_stored, write_table, write_tables
+from tillpoint.plans.storage import (current_versions, read_all_stored, read_stored, replace_table, replace_tables,
+                                     try_read_stored, write_tables)
+from tillpoint.session import new_work_dir
 from tillpoint.sources.tables import read_table
 
 SOURCES = "_sources"
 MAPS = "_maps"
-STATE = "_state"
-REJECTS = "_rejects"
-
-
-def stage_sources(spark: SparkSession, source_dir: str, warehouse_dir: str,
-                  as_of: dt.date = SL.DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """Materialize current sales, current people and current products."""
-    src = f"{warehouse_dir}/{SOURCES}"
-    classified = decoded_log(spark, source_dir)
-    return stage_sources_from(spark, classified, source_dir, warehouse_dir, as_of)
-
-
-def stage_sources_from(spark: SparkSession, classified: DataFrame, source_dir: str, warehouse_dir: str,
-                       as_of: dt.date = SL.DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """As ``stage_sources``, from an already classified log; also remembers the last
-    loaded offset of every log partition for later incremental merges."""
-    src = f"{warehouse_dir}/{SOURCES}"
-    people = V.latest_person_versions(read_table(spark, source_dir, "customers"),
-                                      read_table(spark, source_dir, "sellers"))
-    write_tables({
-        "current_sales": SL.current_sales(classified, as_of),
-        "current_people": people,
-        "current_products": V.current_products(read_table(spark, source_dir, "products")),
-    }, src)
-    write_table(classified.groupBy("partition").agg(F.max("offset").alias("last_offset")),
-                f"{warehouse_dir}/{STATE}", "log_offsets")
-    return {name: read_stored(spark, src, name) for name in ("current_sales", "current_people", "current_products")}
-
-
-def load_from_sources(spark: SparkSession, sources: dict[str, DataFrame], key_map: DataFrame,
-                      warehouse_dir: str) -> DataFrame:
-    """Write the thirteen tables from materialized sources; returns row counts."""
+
+#: Tables kept beside the thirteen: the last loaded offset of each log partition, sales that
+#: the fact can't hold, and the fact rows that the last merge took out and put in.
+OFFSETS, REJECTS, CHANGES = "log_offsets", "rejected_totals", "fact_changes"
+
+_SALES, _PEOPLE, _PRODUCTS = "current_sales", "current_people", "current_products"
+SOURCES_OF = {
+    "fact_sales": (_SALES, _PRODUCTS), "dim_store": (_SALES,), "store_info": (_SALES,),
+    **dict.fromkeys(("dim_customer", "customer_contact_info", "customer_pet_info", "dim_seller", "seller_contact_info"),
+                    (_PEOPLE,)),
+    **dict.fromkeys(("dim_supplier", "supplier_info", "product_categories", "dim_products", "product_statistics"),
+                    (_PRODUCTS,)),
+}
+
+
+def find_sources(spark: SparkSession, source_dir: str, classified: DataFrame | None = None,
+                 as_of: dt.date = SL.DEFAULT_AS_OF, tables: Iterable[str] = W.WAREHOUSE_TABLES) -> dict[str, DataFrame]:
+    """Current sales, people and products, as far as ``tables`` need them, with the last
+    offset of every log partition.  ``classified`` is the log where it is at hand."""
+    needed, found = {s for t in tables for s in SOURCES_OF[t]}, {}
+    if _SALES in needed:
+        log = decoded_log(spark, source_dir) if classified is None else classified
+        found[_SALES] = SL.current_sales(log, as_of)
+        found[OFFSETS] = log.groupBy("partition").agg(F.max("offset").alias("last_offset"))
+    if _PEOPLE in needed:
+        found[_PEOPLE] = V.latest_person_versions(read_table(spark, source_dir, "customers"),
+                                                  read_table(spark, source_dir, "sellers"))
+    if _PRODUCTS in needed:
+        found[_PRODUCTS] = V.current_products(read_table(spark, source_dir, "products"))
+    return found
+
+
+def stage_sources(spark: SparkSession, source_dir: str, warehouse_dir: str, classified: DataFrame | None = None,
+                  as_of: dt.date = SL.DEFAULT_AS_OF, tables: Iterable[str] = W.WAREHOUSE_TABLES) -> dict[str, DataFrame]:
+    """The sources of ``tables``, written under the warehouse."""
+    found, src = find_sources(spark, source_dir, classified, as_of, tables), f"{warehouse_dir}/{SOURCES}"
+    replace_tables(found, src)
+    return read_all_stored(spark, src, found)
+
+
+def build_tables(sources: dict[str, DataFrame], key_map: DataFrame, wanted: set[str],
+                 give_ids: Callable[[DataFrame, tuple[str, ...], str], DataFrame]) -> dict[str, DataFrame]:
+    """The ``wanted`` tables.  ``give_ids`` takes natural keys, their columns and the name of
+    the id, and returns the map of all known keys to their ids."""
+    built = {}
+    if _PEOPLE in sources:
+        customers = sources[_PEOPLE].where(F.col("role") == "customer")
+        customer, seller = W.customer_dims(customers), W.seller_dims(sources[_PEOPLE].where(F.col("role") == "seller"))
+        built |= {t: W.conform(customer, t) for t in ("dim_customer", "customer_contact_info")}
+        built |= {t: W.conform(seller, t) for t in ("dim_seller", "seller_contact_info")}
+        built["customer_pet_info"] = W.customer_pets(customers)
+    if _PRODUCTS in sources:
+        products = sources[_PRODUCTS]
+        mapped, suppliers = W.mapped_products(products, key_map), W.supplier_dims(products)
+        built |= {t: W.conform(suppliers, t) for t in ("dim_supplier", "supplier_info")}
+        built["product_statistics"] = W.product_statistics(mapped)
+        if wanted & {"product_categories", "dim_products"}:
+            categories = give_ids(W.category_names(products), ("category_name",), "category_id")
+            built["product_categories"] = W.conform(categories, "product_categories")
+            built["dim_products"] = W.conform(W.product_dim(mapped, categories), "dim_products")
+    if _SALES in sources:
+        current = sources[_SALES]
+        stores = give_ids(W.store_keys(current), W.STORE_KEY, "store_id")
+        store = W.store_dims(current, stores)
+        built |= {t: W.conform(store, t) for t in ("dim_store", "store_info")}
+        if "fact_sales" in wanted:
+            built["fact_sales"] = W.fact_sales(current, stores, mapped)
+    return {t: built[t] for t in W.WAREHOUSE_TABLES if t in wanted}
+
+
+def load_from_sources(spark: SparkSession, sources: dict[str, DataFrame], key_map: DataFrame, warehouse_dir: str,
+                      tables: Iterable[str] = W.WAREHOUSE_TABLES) -> DataFrame:
+    """Write ``tables`` from materialized sources, each sorted by its id; returns row counts."""
     maps = f"{warehouse_dir}/{MAPS}"
-    current = sources["current_sales"]
-    people = sources["current_people"]
-    products_now = sources["current_products"]
 
-    store_map = W.extend_key_map(W.store_keys(current), W.STORE_KEY, "store_id",
-                                 try_read_stored(spark, maps, "store_keys"))
-    store_map = replace_table(store_map, maps, "store_keys")
-    W.assert_unique_ids(store_map, "store_id")
-    category_map = W.extend_key_map(W.category_names(products_now), ("category_name",), "category_id",
-                                    try_read_stored(spark, maps, "category_keys"))
-    category_map = replace_table(category_map, maps, "category_keys")
-    W.assert_unique_ids(category_map, "category_id")
+    def give_ids(keys: DataFrame, columns: tuple[str, ...], id_column: str) -> DataFrame:
+        name = f"{id_column}s"
+        known = replace_table(W.extend_key_map(keys, columns, id_column, try_read_stored(spark, maps, name)), maps, name)
+        W.assert_unique_ids(known, id_column)
+        return known
+
+    ready = {t: sorted_by_id(df) for t, df in build_tables(sources, key_map, set(tables), give_ids).items()}
+    names = list(ready)
+    if "fact_sales" in ready:
+        ready[REJECTS] = W.rejected_totals(sources[_SALES])
+        ready[OFFSETS] = sources.get(OFFSETS, spark.createDataFrame([], "partition int, last_offset bigint"))
+    replace_tables(ready, warehouse_dir, {t: [ready[t].columns[0]] for t in names})
+    return warehouse_counts(spark, warehouse_dir, names)
+
+
+def tables_for_report(spark: SparkSession, source_dir: str, tables: Iterable[str]) -> dict[str, DataFrame]:
+    """Warehouse tables as a load would write them, for one report that reads each once: they
+    are computed on the way and not written.  Without store tables sales have no store."""
+    sources = find_sources(spark, source_dir, tables=tables)
+    key_map = read_table(spark, source_dir, "product_key_map")
+    with_stores = "dim_store" in tables
+    if with_stores:  # the stores and the fact both come from the sales
+        sources[_SALES] = replace_table(sources[_SALES], new_work_dir(spark, "report"), _SALES)
 
-    customers = people.where(F.col("role") == "customer")
-    sellers = people.where(F.col("role") == "seller")
-    mapped = W.mapped_products(products_now, key_map)
+    def give_ids(keys: DataFrame, columns: tuple[str, ...], id_column: str) -> DataFrame:
+        if columns == W.STORE_KEY and not with_stores:
+            return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns) + f", {id_column} bigint")
+        return W.extend_key_map(keys, columns, id_column, None)
+
+    return build_tables(sources, key_map, set(tables), give_ids)
 
-    cust = W.customer_dims(customers)
-    sell = W.seller_dims(sellers)
-    stores = W.store_dims(current, store_map)
-    suppliers = W.supplier_dims(products_now)
-    pdim = W.product_dim(mapped, category_map)
-    tables: dict[str, DataFrame] = {
-        "dim_customer": W.conform(cust, "dim_customer"),
-        "customer_contact_info": W.conform(cust, "customer_contact_info"),
-        "customer_pet_info": W.customer_pets(customers),
-        "dim_seller": W.conform(sell, "dim_seller"),
-        "seller_contact_info": W.conform(sell, "seller_contact_info"),
-        "dim_store": W.conform(stores, "dim_store"),
-        "store_info": W.conform(stores, "store_info"),
-        "dim_supplier": W.conform(suppliers, "dim_supplier"),
-        "supplier_info": W.conform(suppliers, "supplier_info"),
-        "product_categories": W.conform(category_map, "product_categories"),
-        "dim_products": W.conform(pdim, "dim_products"),
-        "product_statistics": W.product_statistics(mapped),
-    }
-    write_tables(tables, warehouse_dir)
-    fact = W.fact_sales(current, store_map, mapped)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    write_table(fact.repartitionByRange(parts, "sale_id"), warehouse_dir, "fact_sales", sort_by=["sale_id"])
-    write_table(W.rejected_totals(current), f"{warehouse_dir}/{REJECTS}", "sale_totals")
-    return warehouse_counts(spark, warehouse_dir)
 
+def sorted_by_id(table: DataFrame) -> DataFrame:
+    """Each file gets a range of the ids, so that a lookup of a few reads few files."""
+    return table.repartitionByRange(table.columns[0])
 
-def warehouse_counts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+
+def warehouse_counts(spark: SparkSession, warehouse_dir: str, tables: Iterable[str] = W.WAREHOUSE_TABLES) -> DataFrame:
     """One row per warehouse table with its row count (a union of count aggregates)."""
-    counts = [read_stored(spark, warehouse_dir, t).agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(t).alias("table_name"), "row_count") for t in W.WAREHOUSE_TABLES]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
-
-
-def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str,
-                   as_of: dt.date = SL.DEFAULT_AS_OF) -> DataFrame:
-    """The whole load: sources, key maps, thirteen tables.  Returns row counts."""
-    sources = stage_sources(spark, source_dir, warehouse_dir, as_of)
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
+        for t, df in read_all_stored(spark, warehouse_dir, tables).items()])
+
+
+def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, as_of: dt.date = SL.DEFAULT_AS_OF,
+                   tables: Iterable[str] = W.WAREHOUSE_TABLES) -> DataFrame:
+    """The whole load, or that of some tables only.  Returns row counts."""
+    sources = stage_sources(spark, source_dir, warehouse_dir, None, as_of, tables)
     key_map = read_table(spark, source_dir, "product_key_map")
-    return load_from_sources(spark, sources, key_map, warehouse_dir)
+    return load_from_sources(spark, sources, key_map, warehouse_dir, tables)
 
 
-def read_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
-    return {t: read_stored(spark, warehouse_dir, t) for t in W.WAREHOUSE_TABLES}
+def read_warehouse(spark: SparkSession, warehouse_dir: str,
+                   tables: Iterable[str] = W.WAREHOUSE_TABLES) -> dict[str, DataFrame]:
+    return read_all_stored(spark, warehouse_dir, tables)
 
 
 def upsert_fact(spark: SparkSession, classified_log: DataFrame, warehouse_dir: str, key_map: DataFrame,
@@ -127,37 +164,42 @@ def upsert_fact(spark: SparkSession, classified_log: DataFrame, warehouse_dir: s
 
     Per sale touched by an effective new message, the last such message decides:
     a row replaces (or inserts) the fact row, a tombstone removes it.  Untouched
-    rows stay; new stores extend the store map and the store tables; sales whose total
-    does not fit the fact go to the rejects; the offsets move forward."""
-    state = f"{warehouse_dir}/{STATE}"
-    maps = f"{warehouse_dir}/{MAPS}"
-    offsets = read_stored(spark, state, "log_offsets")
+    rows stay.  The store tables follow the new current sales, and sales whose total
+    does not fit the fact go to the rejects.  The fact rows taken out (share -1) and put
+    in (share 1) are kept as ``fact_changes``.  Everything becomes current in one step, so
+    a merge that is cut off starts over, and one without new messages changes nothing."""
+    src, maps = f"{warehouse_dir}/{SOURCES}", f"{warehouse_dir}/{MAPS}"
+    before = read_all_stored(spark, warehouse_dir, ("fact_sales", OFFSETS, REJECTS))
+    offsets = before[OFFSETS]
     new = classified_log.join(offsets, "partition", "left").where(
         F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset"))).drop("last_offset")
-    write_table(SL.last_per_key(SL.effective_messages(new, as_of)).select("sale_id"), state, "touched_sales")
-    write_table(SL.current_sales(new, as_of).drop("partition", "offset"), state, "changed_sales")
-    touched = read_stored(spark, state, "touched_sales")
-    changed = read_stored(spark, state, "changed_sales")
-
-    store_map = W.extend_key_map(W.store_keys(changed), W.STORE_KEY, "store_id",
-                                 try_read_stored(spark, maps, "store_keys"))
-    store_map = replace_table(store_map, maps, "store_keys")
-    W.assert_unique_ids(store_map, "store_id")
-    products_now = read_stored(spark, f"{warehouse_dir}/{SOURCES}", "current_products")
-    fresh = W.fact_sales(changed, store_map, W.mapped_products(products_now, key_map))
-    fact = read_stored(spark, warehouse_dir, "fact_sales")
-    merged = fact.join(touched, "sale_id", "left_anti").unionByName(fresh)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    write_table(merged.repartitionByRange(parts, "sale_id"), warehouse_dir, "fact_sales.next", sort_by=["sale_id"])
-    write_table(read_stored(spark, warehouse_dir, "fact_sales.next"), warehouse_dir, "fact_sales")
-    stores = W.store_dims(changed, store_map)
-    for table in ("dim_store", "store_info"):
-        known = read_stored(spark, warehouse_dir, table).select("store_id")
-        write_table(W.conform(stores, table).join(known, "store_id", "left_anti"), warehouse_dir, table, mode="append")
-    rejects = f"{warehouse_dir}/{REJECTS}"
-    replace_table(read_stored(spark, rejects, "sale_totals").join(touched, "sale_id", "left_anti")
-                  .unionByName(W.rejected_totals(changed)), rejects, "sale_totals")
     moved = offsets.unionByName(new.groupBy("partition").agg(F.max("offset").alias("last_offset"))) \
         .groupBy("partition").agg(F.max("last_offset").alias("last_offset"))
-    replace_table(moved, state, "log_offsets")
+    write_tables({"merged": SL.last_per_key(SL.effective_messages(new, as_of)), "moved": moved}, src)
+    merged = read_stored(spark, src, "merged")
+    touched = merged.select("sale_id")
+    changed = merged.where("kind = 'row'").drop("kind")
+
+    sources = read_all_stored(spark, src, (_SALES, _PRODUCTS))
+    current = replace_table(sources[_SALES].join(touched, "sale_id", "left_anti").unionByName(changed), src, _SALES)
+    store_map = replace_table(W.extend_key_map(W.store_keys(changed), W.STORE_KEY, "store_id",
+                                               try_read_stored(spark, maps, "store_ids")), maps, "store_ids")
+    W.assert_unique_ids(store_map, "store_id")
+    fresh = W.fact_sales(changed, store_map, W.mapped_products(sources[_PRODUCTS], key_map))
+    fact, share = before["fact_sales"], F.lit(1)
+    changes = fact.join(touched, "sale_id", "left_semi").withColumn("share", -share).unionByName(
+        fresh.withColumn("share", share))
+    stores = W.store_dims(current, store_map)
+    tables = {
+        "fact_sales": sorted_by_id(fact.join(touched, "sale_id", "left_anti").unionByName(fresh)),
+        **{t: sorted_by_id(W.conform(stores, t)) for t in ("dim_store", "store_info")},
+        REJECTS: before[REJECTS].join(touched, "sale_id", "left_anti").unionByName(W.rejected_totals(changed)),
+        CHANGES: changes, OFFSETS: read_stored(spark, src, "moved"),
+    }
+    replace_tables(tables, warehouse_dir, {t: [tables[t].columns[0]] for t in ("fact_sales", "dim_store", "store_info")})
     return read_stored(spark, warehouse_dir, "fact_sales")
+
+
+def fact_version(spark: SparkSession, warehouse_dir: str) -> int:
+    """Grows with every load and merge of the fact."""
+    return current_versions(spark, warehouse_dir)["fact_sales"][0]
