@@ -2,8 +2,9 @@
 
 A source that should make up a share w of the mixture repeats each of its
 documents w * total / size(source) times on average.  The number of copies of one
-document comes from inverting the Poisson distribution with that mean at a uniform
-number hashed from its key and a seed, so reruns and lost tasks repeat it exactly.
+row comes from inverting the Poisson distribution with that mean at a uniform number
+hashed from its id, its text and a seed, so reruns and lost tasks repeat it exactly; rows
+without an id count by their place in the table.
 The copies are then put in one global random order.
 """
 
@@ -11,34 +12,41 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tillpoint.llm.common import land, read_documents
 
-#: Up to this many sources are sent to every task; more are joined in salted parts.
-BROADCAST_SOURCES = 10_000
-
-
 def hashed_uniform(*parts: Column) -> Column:
     """A number in (0, 1) that depends on the parts alone."""
     return (F.shiftrightunsigned(F.xxhash64(*parts), 11).cast("double") + 0.5) / float(2**53)
 
 
-def poisson_steps(rate: Column) -> Column:
-    """P(X <= 0), P(X <= 1), ... of a Poisson variable, far into its upper tail.  The
-    number of steps below a uniform number is a Poisson draw."""
-    last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct(F.lit(0.0).alias("log_factorial"), F.array(F.exp(-rate)).alias("steps"))
+def log_factorial(k: np.ndarray) -> np.ndarray:
+    """By Stirling's series, at k + 8, less the logarithms of the eight factors in between."""
+    x = k + 9.0
+    series = (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5)
+    return series - np.log(k[:, None] + np.arange(1.0, 9.0)).sum(axis=1)
+
+
+def poisson_counts(rate: float, uniform: np.ndarray) -> np.ndarray:
+    """The smallest k with P(X <= k) > u for each u.  Only values within twelve deviations of
+    the rate are tabled, so the work grows with the root of the rate."""
+    reach = 12 * np.sqrt(rate) + 20
+    k = np.arange(max(0, np.floor(rate - reach)), np.ceil(rate + reach))
+    mass = np.exp(k * np.log(rate) - rate - log_factorial(k))
+    return (k[0] + np.searchsorted(np.cumsum(mass), uniform, side="right")).astype(np.int64)
 
-    def add(state: Column, k: Column) -> Column:
-        grown = state["log_factorial"] + F.log(k.cast("double"))
-        mass = F.exp(k * F.log(rate) - rate - grown)
-        return F.struct(
-            grown.alias("log_factorial"),
-            F.concat(state["steps"], F.array(F.element_at(state["steps"], -1) + mass)).alias("steps"))
 
-    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), last), start, add, lambda s: s["steps"]))
+@F.pandas_udf(LongType())
+def poisson_draw(rate: pd.Series, uniform: pd.Series) -> pd.Series:
+    drawn = np.zeros(len(rate), np.int64)
+    for value, rows in rate.groupby(rate).indices.items():  # a rate for each source
+        drawn[rows] = poisson_counts(value, uniform.to_numpy()[rows])
+    return pd.Series(drawn)
 
 
 def source_rates(documents: DataFrame, weights: Mapping[str, float] | None, flatten: float) -> DataFrame:
@@ -65,25 +73,20 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None
     """Repeat documents so that sources reach their target shares, in one random order.
 
     Adds ``copy`` (1, 2, ...) and ``mix_key`` (a random number that places the copy)
-    and keeps the other columns; columns of these names are replaced.  A null source is a source of its own, one that ``weights`` leaves out
-    has weight 0, repeated rows get equal numbers of copies, and an empty table
-    stays empty."""
+    and keeps the other columns; columns of these names are replaced.  A null source is a
+    source of its own, and one that ``weights`` leaves out has weight 0.  Each row draws for
+    itself, also where ids are null or repeated; only rows equal in id and text get equal
+    numbers of copies.  An empty table stays empty."""
     names = [c for c in documents.columns if c not in ("copy", "mix_key")]
-    docs = documents.select(*names)
-    steps = source_rates(docs, weights, flatten).where(F.col("rate") > 0).select(
-        F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps"))
-    if steps.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
-        joined = docs.join(F.broadcast(steps), F.col("source").eqNullSafe(F.col("_source")))
-    else:  # a large source is dealt out over 64 parts
-        salted = steps.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(63))))
-        joined = docs.withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(64)).cast("int")).join(
-            salted, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_part") == F.col("_salt")))
-    drawn = hashed_uniform(F.lit(seed), F.col("doc_id"))
-    copies = joined.withColumn("_u", drawn).withColumn(
-        "_copies", F.size(F.filter("_steps", lambda step: step < F.col("_u"))))
-    repeated = copies.where(F.col("_copies") > 0).select(
-        *names, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
-    keyed = repeated.withColumn("mix_key", F.xxhash64(F.lit(seed + 1), F.col("doc_id"), F.col("copy")))
+    rates = source_rates(documents, weights, flatten).where(F.col("rate") > 0)
+    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    rows = documents.select(F.struct(*names).alias("row"), F.xxhash64("doc_id", "text", unnamed).alias("own"))
+    copies = poisson_draw("rate", hashed_uniform(F.lit(seed), F.col("own")))
+    # Spark broadcasts the sources if they are few, and else splits large ones over tasks.
+    drawn = rows.join(rates, F.col("row.source").eqNullSafe(F.col("source"))).select("row", "own", copies.alias("copies"))
+    repeated = drawn.where("copies > 0").select(
+        "row", "own", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    keyed = repeated.select("row.*", "copy", F.xxhash64(F.lit(seed + 1), "own", "copy").alias("mix_key"))
     # A random key deals every copy to a random partition and a random place in it.
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return keyed.repartition(parts, "mix_key").sortWithinPartitions("mix_key")

@@ -33,25 +33,27 @@ def shard_of(key: Column, weights: list[float]) -> Column:
     return F.array_min(F.transform(F.array(*shards), draw))["shard"]
 
 
-def assign_shards(df: DataFrame, key: str, weights: list[float], slices: int = 256) -> DataFrame:
+def assign_shards(df: DataFrame, key: str, weights: list[float], slices: int = 256, order: str | None = None) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's place in its shard (0, 1, 2 ... without
     gaps).
 
-    A shard may hold more rows than one task should sort, so rows are numbered
-    within ``slices`` hashed slices of each shard and a table of slice sizes (shards
-    x slices rows) shifts them.  Repeated keys share a shard and get slots of their
-    own; an empty table stays empty; columns named shard or slot are replaced."""
-    placed = df.drop("shard", "slot").withColumn("shard", shard_of(F.col(key), weights)).withColumn(
-        "_slice", F.pmod(F.xxhash64(F.lit(slices), F.col(key)), F.lit(slices)).cast("int"))
-    sizes = placed.groupBy("shard", "_slice").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("shard").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = sizes.select("shard", "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    numbered = placed.withColumn(
-        "_row", F.row_number().over(Window.partitionBy("shard", "_slice").orderBy(F.col(key))))
+    A shard's rows stand in hashed slices of ``order``, and by it in a slice; without one,
+    ``key`` serves.  An order that differs between rows of one key spreads them over the
+    shard.  A shard may hold more rows than one task should sort, so rows are numbered
+    within ``slices`` slices of each shard and a table of slice sizes (shards x slices rows)
+    shifts them.  Repeated keys share a shard and get slots of their own; an empty table
+    stays empty; columns named shard or slot are replaced."""
+    by = F.col("row")[order or key]
+    names = [c for c in df.columns if c not in ("shard", "slot")]
+    placed = df.select(F.struct(*names).alias("row")).withColumn("shard", shard_of(F.col("row")[key], weights)).withColumn(
+        "slice", F.pmod(F.xxhash64(F.lit(slices), by), F.lit(slices)).cast("int"))
+    sizes = placed.groupBy("shard", "slice").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("shard").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.select("shard", "slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    numbered = placed.withColumn("place", F.row_number().over(Window.partitionBy("shard", "slice").orderBy(by)))
     return (
-        numbered.join(F.broadcast(shifts), ["shard", "_slice"])  # shards x slices rows at most
-        .withColumn("slot", F.col("_before") + F.col("_row") - 1)
-        .select(*[c for c in df.columns if c not in ("shard", "slot")], "shard", "slot")
+        numbered.join(F.broadcast(shifts), ["shard", "slice"])  # shards x slices rows at most
+        .select("row.*", "shard", (F.col("before") + F.col("place") - 1).alias("slot"))
     )
 
 
