@@ -12,17 +12,22 @@ from pyspark.sql import functions as F
 
 from tillpoint.llm.common import key_remainder, land, read_documents
 from tillpoint.llm.decontamination import find_items
-from tillpoint.llm.language import UNKNOWN, identify
+from tillpoint.llm.language import identify
 from tillpoint.llm.mixing import mix_sources
 from tillpoint.llm.sharding import SHARDS, assign_shards
 from tillpoint.llm.simhash import near_duplicates
 from tillpoint.sources.tables import read_table
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told (no text, or no letter in it)."""
+#: Languages that the corpus is for, and how sure the model must be of one.
+LANGUAGES, LEAST_SCORE = ("de", "en", "es", "fr"), 0.5
+
+
+def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep documents that the model takes, with ``LEAST_SCORE`` or more, for one of
+    ``LANGUAGES``.  Others go, as do those without text or without a letter in it."""
     found = identify(docs, docs.where(key_remainder("doc_id", 4) != 2))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    return found.where(F.col("lang_pred").isin(*LANGUAGES) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,22 +42,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat ten consecutive words of a benchmark item."""
+    """Drop documents that repeat ten consecutive words of a benchmark item.  Those without
+    text or id stay, and of repeated rows all or none."""
     return find_items(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit = 0").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that a source weighs the square root of its size."""
+    """Repeat or leave out documents so that a source weighs the square root of its size.
+    Rows without a source are a source too; repeated rows draw one by one."""
     return mix_sources(docs).select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every record its shard and its slot there."""
-    return assign_shards(docs, "doc_id", [1.0] * SHARDS)
+    """Give every record its shard and its slot there.  Copies of a document share a shard,
+    where they stand apart in random order; so do rows without an id."""
+    numbered = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.monotonically_increasing_id().alias("place"))
+    placed = assign_shards(land(numbered, "corpus-copies"), "doc_id", [1.0] * SHARDS, order="place")
+    return placed.select("row.*", "shard", "slot")
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", keep_languages),
     ("near_duplicates", drop_near_duplicates),
     ("decontamination", drop_contaminated),
     ("mixing", mix),
