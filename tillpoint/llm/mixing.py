@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -41,12 +41,13 @@ def poisson_counts(rate: float, uniform: np.ndarray) -> np.ndarray:
     return (k[0] + np.searchsorted(np.cumsum(mass), uniform, side="right")).astype(np.int64)
 
 
-@F.pandas_udf(LongType())
-def poisson_draw(rate: pd.Series, uniform: pd.Series) -> pd.Series:
-    drawn = np.zeros(len(rate), np.int64)
-    for value, rows in rate.groupby(rate).indices.items():  # a rate for each source
-        drawn[rows] = poisson_counts(value, uniform.to_numpy()[rows])
-    return pd.Series(drawn)
+@F.arrow_udf(LongType())
+def poisson_draw(rate: pa.Array, uniform: pa.Array) -> pa.Array:
+    rates, own = np.unique(rate.to_numpy(zero_copy_only=False), return_inverse=True)  # one for each source
+    uniforms, drawn = uniform.to_numpy(zero_copy_only=False), np.zeros(len(rate), np.int64)
+    for i, value in enumerate(rates.tolist()):
+        drawn[own == i] = poisson_counts(value, uniforms[own == i])
+    return pa.array(drawn)
 
 
 def source_rates(documents: DataFrame, weights: Mapping[str, float] | None, flatten: float) -> DataFrame:
