@@ -10,10 +10,13 @@ import corpus_pipeline
 from tillpoint.llm import mixing, sharding
 
 
-def test_poisson_counts_match_a_plain_inversion():
-    uniform = (np.arange(1_000) + 0.5) / 1_000
+def test_poisson_counts_match_a_plain_inversion(spark):
+    uniform = [(i + 0.5) / 1_000 for i in range(1_000)]
+    rates = spark.createDataFrame([(str(r), r) for r in (0.01, 0.7, 3.0, 40.0, 1e6)], "source string, rate double")
+    drawn = mixing.with_poisson_steps(rates).crossJoin(spark.createDataFrame([(u,) for u in uniform], "u double")).select(
+        "rate", "u", mixing.poisson_count(F.col("u")).alias("n")).collect()
+    got = {(r["rate"], r["u"]): r["n"] for r in drawn}
     for rate in (0.01, 0.7, 3.0, 40.0):
-        want = []
         for u in uniform:
             k, mass = 0, exp(-rate)
             below = mass
@@ -21,9 +24,8 @@ def test_poisson_counts_match_a_plain_inversion():
                 k += 1
                 mass *= rate / k
                 below += mass
-            want.append(k)
-        assert mixing.poisson_counts(rate, uniform).tolist() == want
-    many = mixing.poisson_counts(1e6, uniform)
+            assert got[rate, u] == k
+    many = np.array([got[1e6, u] for u in uniform])
     assert abs(many.mean() - 1e6) < 5 and 950 < many.std() < 1_050
 
 

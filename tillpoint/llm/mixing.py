@@ -11,12 +11,10 @@ The copies are then put in one global random order.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from math import log, pi
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from tillpoint.llm.common import land, read_documents
 
@@ -25,29 +23,29 @@ def hashed_uniform(*parts: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*parts), 11).cast("double") + 0.5) / float(2**53)
 
 
-def log_factorial(k: np.ndarray) -> np.ndarray:
-    """By Stirling's series, at k + 8, less the logarithms of the eight factors in between."""
+def log_factorial(k: Column) -> Column:
+    """By Stirling's series at k + 8, less the logarithms of the eight factors in between."""
     x = k + 9.0
-    series = (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5)
-    return series - np.log(k[:, None] + np.arange(1.0, 9.0)).sum(axis=1)
+    series = (x - 0.5) * F.log(x) - x + 0.5 * log(2 * pi) + 1 / (12 * x) - 1 / (360 * x * x * x)
+    return series + 1 / (1260 * F.pow(x, F.lit(5.0))) - sum((F.log(k + float(i)) for i in range(1, 9)), F.lit(0.0))
 
 
-def poisson_counts(rate: float, uniform: np.ndarray) -> np.ndarray:
-    """The smallest k with P(X <= k) > u for each u.  Only values within twelve deviations of
-    the rate are tabled, so the work grows with the root of the rate."""
-    reach = 12 * np.sqrt(rate) + 20
-    k = np.arange(max(0, np.floor(rate - reach)), np.ceil(rate + reach))
-    mass = np.exp(k * np.log(rate) - rate - log_factorial(k))
-    return (k[0] + np.searchsorted(np.cumsum(mass), uniform, side="right")).astype(np.int64)
+def with_poisson_steps(rates: DataFrame) -> DataFrame:
+    """Add to each (source, rate) the ``steps`` P(X <= k) of its Poisson distribution, from k =
+    ``lowest`` on.  Only values within twelve deviations of the rate are tabled, so the
+    work grows with the root of the rate."""
+    reach = 12 * F.sqrt("rate") + 20
+    values = rates.select("source", "rate", F.explode(F.sequence(
+        F.greatest(F.lit(0), F.floor(F.col("rate") - reach)), F.ceil(F.col("rate") + reach))).alias("k"))
+    mass = F.exp(F.col("k") * F.log("rate") - F.col("rate") - log_factorial(F.col("k")))
+    summed = values.withColumn("step", F.sum(mass).over(Window.partitionBy("source", "rate").orderBy("k")))
+    return summed.groupBy("source", "rate").agg(
+        F.min("k").alias("lowest"), F.array_sort(F.collect_list("step")).alias("steps"))
 
 
-@F.arrow_udf(LongType())
-def poisson_draw(rate: pa.Array, uniform: pa.Array) -> pa.Array:
-    rates, own = np.unique(rate.to_numpy(zero_copy_only=False), return_inverse=True)  # one for each source
-    uniforms, drawn = uniform.to_numpy(zero_copy_only=False), np.zeros(len(rate), np.int64)
-    for i, value in enumerate(rates.tolist()):
-        drawn[own == i] = poisson_counts(value, uniforms[own == i])
-    return pa.array(drawn)
+def poisson_count(uniform: Column) -> Column:
+    """The smallest k with P(X <= k) above a uniform number."""
+    return (F.col("lowest") + F.size(F.filter("steps", lambda step: step <= uniform))).cast("int")
 
 
 def source_rates(documents: DataFrame, weights: Mapping[str, float] | None, flatten: float) -> DataFrame:
@@ -79,14 +77,14 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None
     itself, also where ids are null or repeated; only rows equal in id and text get equal
     numbers of copies.  An empty table stays empty."""
     names = [c for c in documents.columns if c not in ("copy", "mix_key")]
-    rates = source_rates(documents, weights, flatten).where(F.col("rate") > 0)
+    rates = with_poisson_steps(source_rates(documents, weights, flatten).where(F.col("rate") > 0))
     unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
     rows = documents.select(F.struct(*names).alias("row"), F.xxhash64("doc_id", "text", unnamed).alias("own"))
-    copies = poisson_draw("rate", hashed_uniform(F.lit(seed), F.col("own")))
     # Spark broadcasts the sources if they are few, and else splits large ones over tasks.
-    drawn = rows.join(rates, F.col("row.source").eqNullSafe(F.col("source"))).select("row", "own", copies.alias("copies"))
+    drawn = rows.withColumn("u", hashed_uniform(F.lit(seed), F.col("own"))).join(
+        rates, F.col("row.source").eqNullSafe(F.col("source"))).select("row", "own", poisson_count(F.col("u")).alias("copies"))
     repeated = drawn.where("copies > 0").select(
-        "row", "own", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+        "row", "own", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
     keyed = repeated.select("row.*", "copy", F.xxhash64(F.lit(seed + 1), "own", "copy").alias("mix_key"))
     # A random key deals every copy to a random partition and a random place in it.
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.llm.common import joined_words, slices, spaced_words
+from tillpoint.llm.words import joined_words, slices, spaced_words
 
 LEAST, REPEATS = 24, 3
 SLICE_BYTES = 4_000_000

@@ -27,7 +27,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillpoint.llm.common import joined_words, land, read_documents, shuffles_dropped, slices, spaced_words
+from tillpoint.llm.common import land, read_documents, shuffles_dropped
+from tillpoint.llm.words import joined_words, slices, spaced_words
 from tillpoint.operators.ordering import number_rows
 
 WINDOW, SEED_WORDS = 20, 6
