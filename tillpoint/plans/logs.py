@@ -31,6 +31,9 @@ def _seal() -> Column:
 #: Up to so many batches of decoded messages are read side by side; then they become one.
 MOST_BATCHES = 32
 
+#: Part of the folder's name: raise it when the decoding rules change, and every log is decoded anew.
+RULES = 1
+
 BATCHES = "folder string, partition int, last_offset bigint, seal bigint"
 
 
@@ -46,7 +49,7 @@ def decoded_log(spark: SparkSession, source_dir: str) -> DataFrame:
     since the last call are decoded; a log that lost a known last message, as one that
     was replaced does, is decoded anew."""
     log = read_table(spark, source_dir, "sale_log")
-    state = state_dir(spark, source_dir, "decoded-log")
+    state = state_dir(spark, source_dir, f"decoded-log-{RULES}")
     stored = try_read_stored(spark, state, "batches", BATCHES)
     known = stored.collect() if stored is not None else []  # a row per batch and log partition
     last = {}
