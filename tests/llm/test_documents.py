@@ -1,6 +1,7 @@
 """Training-data operators against plain Python over small made-up rows."""
 
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter
@@ -191,12 +192,43 @@ def test_license_places(spark, docs, none):
     assert licenses.scan_licenses(none).count() == 0 and licenses.scan_licenses(docs).count() == len(TEXTS)
 
 
-def test_non_commercial_licenses_are_told_apart(spark):
+def test_licenses_with_similar_names_are_told_apart(spark):
+    texts = {
+        "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc", "Creative Commons Attribution 4.0": "cc-by",
+        "creative commons attribution non-commercial, Creative Commons Attribution": "cc-by,cc-by-nc",
+        "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa", "Creative Commons Attribution-NoDerivatives 4.0": "cc-by-nd",
+        "Apache License, Version 1.1": "apache-1", "CC BY-SA 4.0": "cc-by-sa", "Sent cc by mail": "",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa", "GNU Lesser General Public License": "lgpl"}
+    rows = spark.createDataFrame(list(texts.items()), "text string, wanted string")
+    assert {r["text"]: r["labels"] for r in licenses.scan_licenses(rows).collect()} == texts
+
+
+def test_license_texts_with_changes(spark):
+    # Notices made up for the test from the usual wording: whole, with one word changed, without the key phrase, cut.
+    mit = ("# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated "
+           "documentation files (the \"Software\"), to deal\n# in the Software without restriction")
     rows = spark.createDataFrame([
-        (1, "Creative Commons Attribution-NonCommercial 4.0"), (2, "Creative Commons Attribution 4.0"),
-        (3, "creative commons attribution non-commercial, Creative Commons Attribution")], "doc_id bigint, text string")
-    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(rows).collect()}
-    assert got == {1: "cc-by-nc", 2: "cc-by", 3: "cc-by,cc-by-nc"}
+        (1, mit, "a"), (2, mit.replace("documentation", "manual"), "b"), (3, mit.replace("free of", "at a"), "c"),
+        (4, mit[60:], "d"), (5, "x " * 50_000 + mit, None)], "doc_id bigint, text string, `_row` string")
+    got = {r["doc_id"]: (r["labels"], r["score"], r["_row"]) for r in licenses.scan_licenses(rows).collect()}
+    assert got[1] == ("mit", 1.0, "a") and got[5] == ("mit", 1.0, None)
+    assert got[2][0] == "mit" and 0.9 < got[2][1] < 1 and got[3] == ("", 0.0, "c") and got[4] == ("", 0.0, "d")
+
+
+def test_license_phrases_match_a_plain_search(spark):
+    # Made up: the words of the phrases in random order, so that many phrases overlap or nearly stand.
+    draw = random.Random(5)
+    pool = "under the mit license apache version 2 cc by nc sa creative commons attribution".split()
+    texts = [" ".join(draw.choices(pool[a:a + 5], k=60)) for a in range(10) for _ in range(8)]
+    got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    for r in got:
+        words = texts[r["doc_id"]].split()
+        places = [(i, label) for phrase, label in licenses.BASE_PHRASES.items() for i in range(len(words))
+                  if words[i:i + len(phrase.split())] == phrase.split()]
+        starts = [i for i, _ in places] or [None]
+        assert (r["n_base"], r["first_word"], r["last_word"], r["base_labels"]) == (
+            len(places), min(starts), max(starts), ",".join(sorted({label for _, label in places})))
+    assert sum(r["n_base"] for r in got) > 10
 
 
 def test_url_rules_and_models(spark):
