@@ -44,17 +44,23 @@ def _is_number_type(t: Column) -> Column:
     return t.isin(*_NUMERIC) | t.startswith("DECIMAL")
 
 
-def with_json_fields(df: DataFrame, text: Column, fields: dict[str, str], prefix: str) -> DataFrame:
-    """Parse ``text`` and add presence flags and typed values of ``fields``."""
-    p = prefix
-    struct_type = "struct<" + ", ".join(f"`{f}`: variant" for f in fields) + ">"
+def with_json_value(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add the VARIANT ``name``: the one JSON value that ``text`` consists of, else null."""
     # Of a key that an object repeats, the last value counts.
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The text is parsed in an array that its own hash closes, so nothing may follow its one value.
     end = F.hex(F.xxhash64(text))
     whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')))
-    out = df.withColumn(f"{p}_w", whole).withColumn(f"{p}_v", F.when(
-        F.try_variant_get(F.col(f"{p}_w"), "$[1]", "string") == end, F.try_variant_get(F.col(f"{p}_w"), "$[0]", "variant")))
+    return df.withColumn(f"{name}_w", whole).withColumn(name, F.when(
+        F.try_variant_get(F.col(f"{name}_w"), "$[1]", "string") == end,
+        F.try_variant_get(F.col(f"{name}_w"), "$[0]", "variant"))).drop(f"{name}_w")
+
+
+def with_json_fields(df: DataFrame, text: Column, fields: dict[str, str], prefix: str) -> DataFrame:
+    """Parse ``text`` and add presence flags and typed values of ``fields``."""
+    p = prefix
+    struct_type = "struct<" + ", ".join(f"`{f}`: variant" for f in fields) + ">"
+    out = with_json_value(df, text, f"{p}_v")
     out = out.withColumn(f"{p}_s", F.try_variant_get(F.col(f"{p}_v"), "$", struct_type))
     out = out.withColumn(f"{p}_json", F.col(f"{p}_v").isNotNull()).withColumn(f"{p}_obj", F.col(f"{p}_s").isNotNull())
 
@@ -64,7 +70,7 @@ def with_json_fields(df: DataFrame, text: Column, fields: dict[str, str], prefix
     # Stage 2: presence flags and typed values.  Text is extracted only from JSON
     # strings and numbers only from JSON numbers, so each value is cast once.
     stage2 = []
-    drop = [f"{p}_w", f"{p}_v", f"{p}_s"]
+    drop = [f"{p}_v", f"{p}_s"]
     for f, kind in fields.items():
         t, fv = F.col(f"{p}_t_{f}"), F.col(f"{p}_s").getField(f)
         stage2.append(t.isNotNull().alias(f"{p}_sent_{f}"))

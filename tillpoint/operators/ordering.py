@@ -43,6 +43,24 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
     )
 
 
+def counts_before(df: DataFrame, by: list[str], name: str = "before") -> DataFrame:
+    """The distinct values of ``by`` with the number of rows that sort strictly before them.
+
+    Rows are counted per value first.  The values are then range-partitioned, summed up
+    inside each partition, and shifted by the small table of partition sums."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).repartitionByRange(parts, *by).withColumn(
+        "_pid", F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = counts.groupBy("_pid").agg(F.sum("_n").alias("_n")).select("_pid", F.sum("_n").over(earlier).alias("_shift"))
+    inside = Window.partitionBy("_pid").orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast("bigint")
+    return counts.withColumn("_inside", F.sum("_n").over(inside)).join(F.broadcast(shifts), "_pid").select(
+        *by, (F.coalesce("_inside", zero) + F.coalesce("_shift", zero)).alias(name))
+
+
 def _slice_of(df: DataFrame, order: str, buckets: int, bounds: tuple[int, int] | None) -> Column | None:
     """The slice of the ``order`` range that a row falls into; None for an empty table."""
     lo, hi = bounds or df.agg(F.min(order), F.max(order)).first()

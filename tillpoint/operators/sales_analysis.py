@@ -1,4 +1,5 @@
-"""Analyses over the replayed sales: restated months, customer cohorts, realized prices.
+"""Analyses over the replayed sales: restated months, customer cohorts, realized prices,
+products bought together, unit forecasts and the ranking of sellers.
 
 Each one first reduces sales or messages to one row per key and month or day, which
 combines map-side, and only then orders those few rows per key in a window.  A
@@ -14,8 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.functions.codec import money, month_key, utc_wall_clock
+from tillpoint.operators.marts import fact_totals
+from tillpoint.operators.ordering import counts_before
 from tillpoint.operators.sales_log import DEFAULT_AS_OF, effective_messages
 from tillpoint.operators.versions import normalized_products
+from tillpoint.operators.warehouse import STORE_KEY
 
 SUM_TYPE = "decimal(25,2)"
 
@@ -115,3 +119,71 @@ def price_realization_by_product(current: DataFrame, products: DataFrame, key_ma
         total(F.col("price") * F.col("units")).cast(SUM_TYPE).alias("list_value"),
     ).withColumn("realization", F.when(F.col("list_value") != 0, F.col("revenue").cast("double")
                                        / F.col("list_value").cast("double")))
+
+
+def _yyyymm(months: Column) -> Column:
+    """202501 of the months since year 0."""
+    return (F.floor(months / 12) * 100 + months % 12 + 1).cast("int")
+
+
+def products_bought_together(current: DataFrame, most: int = 10) -> DataFrame:
+    """For each product the ``most`` others that share the most baskets with it.
+
+    A basket is what one customer bought on one day.  Baskets of one product pair with
+    nothing and leave before the join; each pair is counted once, with its smaller id
+    first, and then read from both sides."""
+    basket = ["customer_id", "sale_date"]
+    items = current.select(*basket, "product_id").distinct()
+    sizes = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("held"))
+    several = items.join(items.groupBy(*basket).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), basket)
+    pairs = several.join(several.withColumnRenamed("product_id", "other_product_id"), basket).where(
+        "product_id < other_product_id").groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("baskets"))
+    both = pairs.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("turned")).select(
+        F.when(F.col("turned"), F.col("other_product_id")).otherwise(F.col("product_id")).alias("product_id"),
+        F.when(F.col("turned"), F.col("product_id")).otherwise(F.col("other_product_id")).alias("other_product_id"), "baskets")
+    first = Window.partitionBy("product_id").orderBy(F.desc("baskets"), "other_product_id")
+    ranked = both.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= most)
+    return ranked.join(sizes, "product_id").select(
+        "product_id", "rank", "other_product_id", "baskets", (F.col("baskets") / F.col("held")).alias("share"))
+
+
+def unit_forecast_by_store(current: DataFrame, as_of: dt.date = DEFAULT_AS_OF, past: int = 6, learn: int = 12) -> DataFrame:
+    """Units each store will sell in the month after ``as_of``, with the forecasts of the
+    ``past`` months before it and what was sold.
+
+    A forecast is the mean of the store's months so far, at most the last ``learn``.  Months
+    without sales count as 0, from the store's first month on."""
+    following = as_of.year * 12 + as_of.month
+    sold = current.groupBy(*STORE_KEY, _months(F.col("sale_date")).alias("month")).agg(F.sum("sale_quantity").alias("sold"))
+    months = sold.groupBy(*STORE_KEY).agg(F.min("month").alias("first")).select(
+        *STORE_KEY, F.explode(F.sequence(F.col("first"), F.lit(following))).alias("month"))
+    units = months.join(sold, [*STORE_KEY, "month"], "left").withColumn("sold", F.coalesce("sold", F.lit(0)).cast("bigint"))
+    store = Window.partitionBy(*STORE_KEY).orderBy("month")
+    forecast = F.greatest(F.avg("sold").over(store.rowsBetween(-learn, -1)), F.lit(0.0))
+    return units.select("*", forecast.alias("forecast_units"), F.lag("sold").over(store).alias("last_month_units")).where(
+        F.col("last_month_units").isNotNull() & (F.col("month") >= following - past)).select(
+        *STORE_KEY, _yyyymm(F.col("month")).alias("sale_yyyymm"), "forecast_units", "last_month_units",
+        F.when(F.col("month") < following, F.col("sold")).alias("actual_units"))
+
+
+def seller_ranking_by_month(w: dict[str, DataFrame]) -> DataFrame:
+    """Sellers of each month ranked by revenue, with their rank of the month before.
+
+    The rank is a count of the sellers with more revenue, taken over a range-partitioned
+    order, so that no task holds all sellers of a month."""
+    month = F.col("sale_year") * 12 + F.col("sale_month") - 1
+    sold = fact_totals(w["fact_sales"], "seller_id", "sale_year", "sale_month").select(
+        "*", month.alias("month"), (-F.col("amount")).alias("less"))
+    before = counts_before(sold, ["month", "less"])
+    first = before.groupBy("month").agg(F.min("before").alias("first"))
+    ranked = sold.join(before, ["month", "less"]).join(F.broadcast(first), "month").withColumn(  # a row per month
+        "revenue_rank", F.col("before") - F.col("first") + 1)
+    last = ranked.select("seller_id", (F.col("month") + 1).alias("month"), F.col("revenue_rank").alias("previous_rank"))
+    names = [("dim_seller", "seller_first_name", "seller_last_name"), ("seller_contact_info", "seller_country")]
+    named = ranked.join(last, ["seller_id", "month"], "left")
+    for table, *columns in names:
+        named = named.join(w[table].select("seller_id", *columns).dropDuplicates(["seller_id"]), "seller_id", "left")
+    return named.select(
+        "seller_id", "sale_year", "sale_month", *[F.coalesce(c, F.lit("")).alias(c) for _, *columns in names for c in columns],
+        F.col("amount").cast("decimal(15,2)").alias("total_revenue"), F.col("quantity").alias("total_quantity"), "sales",
+        "revenue_rank", "previous_rank")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.functions.codec import month_key
+from tillpoint.operators import customer_analysis as CA
 from tillpoint.operators import sales_analysis as SA
 from tillpoint.operators import sales_log as SL
 from tillpoint.operators import versions as V
@@ -236,3 +237,28 @@ def price_realization_by_product(spark: SparkSession, source_dir: str) -> DataFr
     return SA.price_realization_by_product(
         _current(spark, source_dir), read_table(spark, source_dir, "products"),
         read_table(spark, source_dir, "product_key_map"), spark.conf.get("spark.sql.session.timeZone"))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products most often bought with each product."""
+    return SA.products_bought_together(_current(spark, source_dir))
+
+
+def unit_forecast_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units each store will sell next month, beside past forecasts and sales."""
+    return SA.unit_forecast_by_store(_current(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every buyer rated by how recently, how often and for how much they bought."""
+    out = new_work_dir(spark, "buyers")
+    write_table(CA.buyers(_current(spark, source_dir)), out, "buyers")
+    return CA.customer_segments(read_stored(spark, out, "buyers"))
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer's details over time, each stretch with the sales made in it."""
+    out = new_work_dir(spark, "customer-history")
+    write_table(CA.customer_periods(read_table(spark, source_dir, "customers")), out, "periods")
+    write_table(CA.customer_history(read_stored(spark, out, "periods"), _current(spark, source_dir)), out, "customer_history")
+    return read_stored(spark, out, "customer_history")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.operators import marts as M
+from tillpoint.operators import sales_analysis as SA
 from tillpoint.operators import sales_log as SL
 from tillpoint.operators import warehouse as W
 from tillpoint.plans.storage import current_versions, read_all_stored, read_stored, replace_tables, write_table
@@ -145,6 +146,11 @@ def flat_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_stored(spark, out, "flat_sales")
 
 
+def seller_ranking_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers of each month ranked by revenue, with their rank of the month before."""
+    return SA.seller_ranking_by_month(loaded(spark, source_dir, "fact_sales", "dim_seller", "seller_contact_info"))
+
+
 def quality_distribution(spark: SparkSession, source_dir: str, width: float = 0.5) -> DataFrame:
     """Products and revenue per product-rating band."""
     return M.quality_distribution(product_quality(spark, source_dir), width)
