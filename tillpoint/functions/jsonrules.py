@@ -45,7 +45,8 @@ def _is_number_type(t: Column) -> Column:
 
 
 def with_json_value(df: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add the VARIANT ``name``: the one JSON value that ``text`` consists of, else null."""
+    """Add the VARIANT ``name``: the one JSON value that ``text`` consists of, else null.
+    The column it is taken from, ``name`` and ``_w``, stays for the caller to drop."""
     # Of a key that an object repeats, the last value counts.
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The text is parsed in an array that its own hash closes, so nothing may follow its one value.
@@ -53,7 +54,7 @@ def with_json_value(df: DataFrame, text: Column, name: str) -> DataFrame:
     whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')))
     return df.withColumn(f"{name}_w", whole).withColumn(name, F.when(
         F.try_variant_get(F.col(f"{name}_w"), "$[1]", "string") == end,
-        F.try_variant_get(F.col(f"{name}_w"), "$[0]", "variant"))).drop(f"{name}_w")
+        F.try_variant_get(F.col(f"{name}_w"), "$[0]", "variant")))
 
 
 def with_json_fields(df: DataFrame, text: Column, fields: dict[str, str], prefix: str) -> DataFrame:
@@ -70,7 +71,7 @@ def with_json_fields(df: DataFrame, text: Column, fields: dict[str, str], prefix
     # Stage 2: presence flags and typed values.  Text is extracted only from JSON
     # strings and numbers only from JSON numbers, so each value is cast once.
     stage2 = []
-    drop = [f"{p}_v", f"{p}_s"]
+    drop = [f"{p}_v_w", f"{p}_v", f"{p}_s"]
     for f, kind in fields.items():
         t, fv = F.col(f"{p}_t_{f}"), F.col(f"{p}_s").getField(f)
         stage2.append(t.isNotNull().alias(f"{p}_sent_{f}"))
