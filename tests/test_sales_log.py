@@ -66,6 +66,15 @@ def test_replay_edge_cases(spark):
     assert reasons[6] == SL.REASON_BAD_UTF8 and reasons[4].startswith(SL.REASON_FIELD_RULE)
 
 
+def test_filters_do_not_repeat_the_decoding(spark):
+    classified = SL.classify_messages(log_df(spark, [(1, 0, 0, sale(1))]))
+
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson")
+
+    assert parses(SL.effective_messages(classified)) == parses(classified) == 1
+
+
 def test_list_order(spark):
     # put 1, put 2, put 3, put 1, delete 2, put 2  ->  1, 3, 2
     rows = [(1, 0, 0, sale(1)), (2, 0, 1, sale(2)), (3, 0, 2, sale(3)), (1, 0, 3, sale(1, total=5.0)),
