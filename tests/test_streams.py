@@ -104,3 +104,17 @@ def test_compacted_change_log_reads_the_same(spark):
     assert _same(SS.read_live_revenue(spark, state, compacted), SS.read_live_revenue(spark, state))
     current = SL.current_sales(SL.classify_messages(_frame(spark, rows)))
     assert _same(SS.read_current_sales(spark, state, compacted), current)
+
+
+def test_sale_changes_are_found_behind_folds(spark, monkeypatch):
+    """Retractions must reach changes that lie several folds back."""
+    monkeypatch.setattr(SS, "FOLD", 2)
+    rows = [(1, 0, 0, sale(1, total=1.0)), (2, 0, 1, sale(2)), (1, 0, 2, sale(1, date="2024-02-01")), (2, 0, 3, None),
+            (1, 0, 4, sale(1, date="2024-03-01", total=7.0))]
+    state = new_work_dir(spark, "state-test")
+    for number, row in enumerate(rows):
+        SS.write_changes_batch(_frame(spark, [row]), number, state)
+    SS.write_changes_batch(_frame(spark, rows[-1:]), len(rows) - 1, state)  # as after a crash
+    assert SS._blocks(5) == ["folds/0-4", "changes/_batch=4"]
+    assert [tuple(r) for r in SS.read_live_revenue(spark, state).collect()] == [(2024, 3, 7, 3, 1)]
+    assert [(r["sale_id"], r["offset"]) for r in SS.read_current_sales(spark, state).collect()] == [(1, 4)]

@@ -10,10 +10,10 @@ first attempt:
 * stage ingest appends each micro-batch's rows, tombstones and quarantined
   messages under its batch id (dynamic partition overwrite), and readers apply
   tombstones by offset, so any split into micro-batches gives the same stage;
-* the current-sales state keeps the last effective message per sale, tombstones
-  included, in Spark's state store (``applyInPandasWithState``); a message only
-  replaces the state when its offset is greater, so messages arriving late or out
-  of order still apply, and nothing expires.  Each change goes to a change log;
+* current sales are kept as a change log: each micro-batch adds the last effective
+  message of every sale it moves, tombstones included.  A message only counts when its
+  offset is greater than that of the sale's last change, so messages arriving late or out
+  of order still apply, and nothing expires;
 * live monthly revenue is kept as monthly deltas beside the change log: each
   change retracts the old contribution of its sale and adds the new one.
 """
@@ -28,7 +28,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillpoint.functions.codec import money
 from tillpoint.operators import sales_log as SL
-from tillpoint.plans.storage import read_stored, try_read_stored
+from tillpoint.plans.storage import read_stored, try_read_stored, write_table
 
 LOG_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
               "timestamp timestamp, timestampType int")
@@ -114,57 +114,57 @@ def run_stage_ingest(stream: DataFrame, stage_dir: str, checkpoint_dir: str) ->
 # ------------------------------------------------------------ current sales state
 
 CONTRIBUTION = ("sale_date", "sale_quantity", "sale_total_price")
-STATE_SCHEMA = "offset bigint, partition int, kind string, sale_date date, sale_quantity bigint, sale_total_price double"
-CHANGE_SCHEMA = (
-    "sale_id bigint, offset bigint, partition int, kind string, sale_date date, customer_id bigint, "
-    "seller_id bigint, product_id bigint, sale_quantity bigint, sale_total_price double, store_name string, "
-    "store_location string, store_city string, store_state string, store_country string, store_phone string, "
-    "store_email string, old_kind string, old_sale_date date, old_sale_quantity bigint, "
-    "old_sale_total_price double"
-)
-_CHANGE_COLUMNS = [c.split()[0] for c in CHANGE_SCHEMA.split(", ")]
-
-
-def _last_message(as_of: dt.date):
-    """Per sale id: keep the last effective message (by offset) in the state store
-    and emit a change row, with the previous contribution, whenever it moves."""
-    import pandas as pd
-
-    def step(key, batches, state):
-        best = None
-        for pdf in batches:
-            effective = (pdf["kind"] == "tombstone") | (
-                (pdf["kind"] == "row") & pdf["sale_date"].map(lambda d: d is not None and d <= as_of))
-            eff = pdf[effective]
-            if len(eff):
-                cand = eff.sort_values(["offset", "partition"]).iloc[-1]
-                if best is None or (cand["offset"], cand["partition"]) > (best["offset"], best["partition"]):
-                    best = cand
-        if best is None:
-            return
-        old = state.get if state.exists else None
-        if old is not None and (old[0], old[1]) >= (best["offset"], best["partition"]):
-            return
-        row = {c: best[c] if c in best.index else None for c in _CHANGE_COLUMNS}
-        row["sale_id"] = key[0]
-        for i, c in enumerate(("old_kind",) + tuple(f"old_{f}" for f in CONTRIBUTION)):
-            row[c] = old[2 + i] if old is not None else None
-        state.update((int(best["offset"]), int(best["partition"]), best["kind"],
-                      *[None if pd.isna(best[f]) else best[f] for f in CONTRIBUTION]))
-        yield pd.DataFrame([row], columns=_CHANGE_COLUMNS)
-
-    return step
-
-
-def current_sales_changes(stream: DataFrame, as_of: dt.date = SL.DEFAULT_AS_OF) -> DataFrame:
-    """A stream of state changes: one row each time a sale's last effective message
-    moves.  The per-sale state lives in Spark's state store (checkpointed with the
-    query; RocksDB-backed when configured), so each micro-batch touches only the
-    sales it carries, and no state ever expires."""
-    msgs = SL.classify_messages(stream).select(
-        "sale_id", "offset", "partition", "kind", *[c for c in SL.SALE_COLUMNS if c != "sale_id"])
-    return msgs.groupBy("sale_id").applyInPandasWithState(
-        _last_message(as_of), CHANGE_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
+STATE_SCHEMA = ("sale_id bigint, offset bigint, partition int, kind string, sale_date date, sale_quantity bigint, "
+                "sale_total_price double")
+
+#: So many batches of changes, or folds of them, are folded into one.
+FOLD = 32
+
+
+def _block(start: int, size: int) -> str:
+    return f"changes/_batch={start}" if size == 1 else f"folds/{start}-{start + size}"
+
+
+def _blocks(until: int) -> list[str]:
+    """Folders that together hold the changes of all batches before ``until``: folds, the
+    largest first, then single batches."""
+    found, start, size = [], 0, 1
+    while size * FOLD <= until:
+        size *= FOLD
+    while size:
+        while start + size <= until:
+            found.append(_block(start, size))
+            start += size
+        size //= FOLD
+    return found
+
+
+def _read_blocks(spark: SparkSession, state_dir: str, blocks: list[str]) -> DataFrame:
+    if not blocks:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(STATE_SCHEMA).parquet(*[f"{state_dir}/{b}" for b in blocks])
+
+
+def _fold_changes(spark: SparkSession, state_dir: str, until: int) -> None:
+    """Where a fold is due before batch ``until``, write the last change per sale of the
+    batches it covers, with the columns that a retraction needs.  A batch then reads few
+    folders, however many batches went before."""
+    size = 1
+    while until and until % (size * FOLD) == 0:
+        first = until - size * FOLD
+        parts = [_block(start, size) for start in range(first, until, size)]
+        size *= FOLD
+        write_table(_last_change(_read_blocks(spark, state_dir, parts)), state_dir, _block(first, size))
+
+
+def _changes_of(classified: DataFrame, before: DataFrame, as_of: dt.date) -> DataFrame:
+    """The last effective message of each sale, where it is later than the sale's last
+    change ``before``, with the contribution that it replaces."""
+    new = SL.last_per_key(SL.effective_messages(classified, as_of))
+    old = _last_change(before.join(new.select("sale_id"), "sale_id", "left_semi"))
+    old = old.select("sale_id", *[F.col(c).alias(f"old_{c}") for c in old.columns if c != "sale_id"])
+    moved = F.struct("offset", "partition") > F.struct("old_offset", "old_partition")
+    return new.join(old, "sale_id", "left").where(F.col("old_offset").isNull() | moved)
 
 
 def _contribution(changes: DataFrame, prefix: str, sign: int) -> DataFrame:
@@ -175,26 +175,32 @@ def _contribution(changes: DataFrame, prefix: str, sign: int) -> DataFrame:
         (F.col(f"{prefix}sale_quantity") * sign).alias("quantity"), F.lit(sign).cast("bigint").alias("sales"))
 
 
-def write_changes_batch(changes: DataFrame, batch_id: int, state_dir: str) -> None:
-    """One micro-batch of state changes: the changes themselves, and the monthly
+def write_changes_batch(batch: DataFrame, batch_id: int, state_dir: str, as_of: dt.date = SL.DEFAULT_AS_OF) -> None:
+    """One micro-batch of the log: the changes it makes to current sales, and the monthly
     deltas (new contribution minus the retracted old one), under the batch id."""
-    changes = changes.persist()
+    spark = batch.sparkSession
+    _fold_changes(spark, state_dir, batch_id)
+    before = _read_blocks(spark, state_dir, _blocks(batch_id))
+    classified = SL.classify_messages(batch).select("partition", "offset", "kind", *SL.SALE_COLUMNS).persist()
+    changes = _changes_of(classified, before, as_of).persist()
     try:
-        _write_batch_part(changes.select(*[c for c in _CHANGE_COLUMNS if not c.startswith("old_")]),
-                          state_dir, "changes", batch_id, [])
+        # Written even when empty: later batches read every folder.
+        write_table(changes.select("sale_id", "offset", "partition", "kind", *SL.SALE_COLUMNS[1:]),
+                    state_dir, _block(batch_id, 1))
         deltas = _contribution(changes, "", 1).unionByName(_contribution(changes, "old_", -1))
         monthly = deltas.groupBy("sale_year", "sale_month").agg(
             F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"), F.sum("sales").alias("sales"))
         _write_batch_part(monthly, state_dir, "monthly_deltas", batch_id, [])
     finally:
         changes.unpersist()
+        classified.unpersist()
 
 
 def start_current_sales(stream: DataFrame, state_dir: str, checkpoint_dir: str,
                         as_of: dt.date = SL.DEFAULT_AS_OF, every: str | None = None) -> StreamingQuery:
     """Feed the change log and the monthly deltas; ``every`` as in ``start_stage_ingest``."""
-    return _start(current_sales_changes(stream, as_of).writeStream
-                  .foreachBatch(lambda b, i: write_changes_batch(b, i, state_dir)), checkpoint_dir, every)
+    return _start(stream.writeStream.foreachBatch(lambda b, i: write_changes_batch(b, i, state_dir, as_of)),
+                  checkpoint_dir, every)
 
 
 def run_current_sales(stream: DataFrame, state_dir: str, checkpoint_dir: str,
