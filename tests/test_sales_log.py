@@ -128,3 +128,31 @@ def test_list_order_matches_plain_replay(spark, data_root):
     expected = sorted(live, key=lambda s: place[s])
     got = [r["sale_id"] for r in SL.list_sales(SL.classify_messages(log)).orderBy("position").collect()]
     assert got == expected
+
+
+def test_quick_parse_takes_only_what_every_rule_accepts(spark):
+    """Bodies close to the usual form, made up for the test, with the kind and reason of each."""
+    from tillpoint.operators.sale_rules import with_plain_sale
+
+    usual = sale(1).decode()
+    with_key = lambda extra: usual[:-1] + ", " + extra + "}"
+    cases = [  # body, taken by the quick parse, kind, reason
+        (usual, True, "row", None),
+        (with_key('"note": "x"'), True, "row", None),
+        (with_key('"customer_id": "12"'), False, "row", None),
+        (with_key('"product_id": 7.0'), False, "row", None),
+        (with_key('"note": {"a": 1}'), False, "row", None),
+        (with_key('"sale_total_price": -0.0'), False, "row", None),
+        (with_key('"sale_quantity": "three"'), False, "corrupt", "field rule: type:sale_quantity"),
+        (with_key('"sale_total_price": "NaN"'), False, "corrupt", "field rule: type:sale_total_price"),
+        (with_key('"store_name": 5'), False, "corrupt", "field rule: type:store_name"),
+        (with_key('"store_state": true'), False, "corrupt", "field rule: type:store_state"),
+        (with_key('"sale_date": "2024-02-30"'), False, "corrupt", "field rule: type:sale_date"),
+        (with_key("'note': 1"), False, "corrupt", "invalid json"),
+        (usual + " " + usual, False, "corrupt", "invalid json"),
+        (usual + " 1", False, "corrupt", "invalid json"),
+    ]
+    log = log_df(spark, [(1, 0, i, body.encode()) for i, (body, *_) in enumerate(cases)])
+    quick = with_plain_sale(log, F.col("value").cast("string"), False, "quick").orderBy("offset").collect()
+    full = SL.classify_messages(log).orderBy("offset").collect()
+    assert [(q["quick"] is not None, m["kind"], m["reason"]) for q, m in zip(quick, full)] == [c[1:] for c in cases]
