@@ -1,5 +1,8 @@
 import json
 
+from pyspark.sql import functions as F
+
+from tillpoint.sources import tables
 from tillpoint.sources.extracts import read_documents, read_inferred
 
 
@@ -14,3 +17,11 @@ def test_document_and_inferred_readers(spark, tmp_path):
     assert [r["price"] for r in out] == [1.5, 2.0]
     inferred = read_inferred(spark, str(path))
     assert set(inferred.columns) == {"_id", "title", "price", "extra"}
+
+
+def test_rows_of_one_row_group_are_dealt_over_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 100)
+    spark.range(2000).coalesce(1).write.parquet(str(tmp_path / "rows"))
+    dealt = tables.spread(spark.read.parquet(str(tmp_path / "rows")), "id")
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 200

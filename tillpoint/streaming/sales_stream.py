@@ -29,6 +29,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillpoint.functions.codec import money
 from tillpoint.operators import sales_log as SL
 from tillpoint.plans.storage import read_stored, try_read_stored, write_table
+from tillpoint.sources.tables import spread
 
 LOG_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
               "timestamp timestamp, timestampType int")
@@ -62,11 +63,11 @@ def _write_batch_part(df: DataFrame, root: str, name: str, batch_id: int, partit
 def write_stage_batch(batch: DataFrame, batch_id: int, stage_dir: str) -> None:
     """One micro-batch into the stage: rows by month (sorted by date, city and
     product), tombstones and quarantined messages, all under the batch id."""
-    classified = SL.classify_messages(batch).persist()
+    classified = SL.classify_messages(spread(batch, "partition", "offset")).persist()
     try:
         rows = classified.where(F.col("kind") == "row").select(
             *SL.SALE_COLUMNS, (F.year("sale_date") * 100 + F.month("sale_date")).cast("int").alias("sale_yyyymm"),
-            "partition", "offset")
+            "partition", "offset").repartitionByRange("sale_yyyymm", "sale_date", "store_city")
         _write_batch_part(rows, stage_dir, "rows", batch_id, ["sale_yyyymm"], ["sale_date", "store_city", "product_id"])
         tombs = classified.where(F.col("kind") == "tombstone").select("sale_id", "partition", "offset")
         _write_batch_part(tombs, stage_dir, "tombstones", batch_id, [])
@@ -181,7 +182,8 @@ def write_changes_batch(batch: DataFrame, batch_id: int, state_dir: str, as_of:
     spark = batch.sparkSession
     _fold_changes(spark, state_dir, batch_id)
     before = _read_blocks(spark, state_dir, _blocks(batch_id))
-    classified = SL.classify_messages(batch).select("partition", "offset", "kind", *SL.SALE_COLUMNS).persist()
+    classified = SL.classify_messages(spread(batch, "partition", "offset")).select(
+        "partition", "offset", "kind", *SL.SALE_COLUMNS).persist()
     changes = _changes_of(classified, before, as_of).persist()
     try:
         # Written even when empty: later batches read every folder.
