@@ -35,6 +35,14 @@ def test_new_messages_and_large_totals(spark, source):
     assert [(r["sale_id"], r["sale_total_price"]) for r in rejects] == [(2, 123456789.5)]
 
 
+def test_decoded_log_keeps_the_bytes_of_corrupt_messages_only(spark, source):
+    # The second message is made up: no JSON, as a producer that was cut off might leave it.
+    log_df(spark, [(1, 0, 0, sale(1)), (2, 0, 1, b"{bad"), (3, 0, 2, None)]).write.parquet(f"{source}/sale_log.parquet")
+    kept = {r["offset"]: r["value"] for r in logs.decoded_log(spark, source).collect()}
+    assert kept == {0: None, 1: b"{bad", 2: None}
+    assert [bytes(r["value"]) for r in logs.sale_log_quarantine(spark, source).collect()] == [b"{bad"]
+
+
 def test_merge_adds_new_stores_and_rejects(spark, source):
     path = f"{source}/sale_log.parquet"
     warehouse = f"{source}/warehouse"
