@@ -13,7 +13,7 @@ from tillpoint.operators import sales_log as SL
 from tillpoint.plans import catalog_service, daily, logs, people_service, sales_service
 from tillpoint.sources.tables import read_table
 from tillpoint.plans.storage import read_stored
-from tillpoint.plans.warehouse_load import REJECTS, load_warehouse, upsert_fact
+from tillpoint.plans.warehouse_load import REJECTS, load_warehouse, stage_sources, upsert_fact
 
 
 @pytest.fixture()
@@ -43,6 +43,15 @@ def test_decoded_log_keeps_the_bytes_of_corrupt_messages_only(spark, source):
     assert [bytes(r["value"]) for r in logs.sale_log_quarantine(spark, source).collect()] == [b"{bad"]
 
 
+def test_a_load_takes_the_sources_at_hand(spark, source):
+    path, warehouse = f"{source}/sale_log.parquet", f"{source}/warehouse"
+    log_df(spark, [(1, 0, 0, sale(1))]).write.parquet(path)
+    sources = stage_sources(spark, source, warehouse)
+    log_df(spark, [(2, 0, 1, sale(2))]).write.mode("append").parquet(path)
+    load_warehouse(spark, source, warehouse, sources=sources)
+    assert [r["sale_id"] for r in read_stored(spark, warehouse, "fact_sales").collect()] == [1]
+
+
 def test_merge_adds_new_stores_and_rejects(spark, source):
     path = f"{source}/sale_log.parquet"
     warehouse = f"{source}/warehouse"

@@ -23,7 +23,7 @@ from tillpoint.operators import warehouse as W
 from tillpoint.operators.sales_log import STAGE_COLUMNS
 from tillpoint.plans import catalog_service, extracts, logs, people_service, reporting, sales_service
 from tillpoint.plans.storage import read_stored, write_tables
-from tillpoint.plans.warehouse_load import SOURCES, load_from_sources, load_warehouse
+from tillpoint.plans.warehouse_load import SOURCES, load_from_sources, load_warehouse, stage_sources
 from tillpoint.session import new_work_dir
 from tillpoint.sources.tables import read_table
 from tillpoint.streaming.sales_stream import SL_STAGE_SCHEMA
@@ -107,12 +107,18 @@ def daily_refresh(spark: SparkSession, source_dir: str, attempts: int = 2) -> Da
                     raise
 
     log = logs.decoded_log(spark, source_dir)
-    step("current_sales", lambda: SL.current_sales(log).count())
+    wdir, sources = f"{run}/warehouse", {}
+
+    def find_current() -> int:
+        sources.update(stage_sources(spark, source_dir, wdir, log))
+        return sources["current_sales"].count()
+
+    step("current_sales", find_current)  # the warehouse is loaded from these
     stage_dir = f"{run}/stage"
     step("stage", lambda: (logs.write_stage(log, stage_dir),
                            logs.read_stage(spark, stage_dir).count())[1])
-    wdir = f"{run}/warehouse"
-    step("warehouse_load", lambda: load_warehouse(spark, source_dir, wdir).agg(F.sum("row_count")).first()[0])
+    step("warehouse_load", lambda: load_warehouse(spark, source_dir, wdir, sources=sources)
+         .agg(F.sum("row_count")).first()[0])
     step("marts", lambda: reporting.refresh_marts(spark, wdir, f"{run}/reports").agg(F.sum("row_count")).first()[0])
     step("export", lambda: export_warehouse(spark, wdir, f"{run}/export", mode="overwrite")
          .agg(F.sum("rows_written")).first()[0])
