@@ -43,6 +43,14 @@ def test_decoded_log_keeps_the_bytes_of_corrupt_messages_only(spark, source):
     assert [bytes(r["value"]) for r in logs.sale_log_quarantine(spark, source).collect()] == [b"{bad"]
 
 
+def test_live_ids_are_those_of_the_current_sales(spark):
+    log = SL.classify_messages(log_df(spark, [
+        (1, 0, 0, sale(1)), (2, 0, 1, sale(2)), (2, 0, 2, None), (3, 1, 0, None), (3, 1, 1, sale(3)),
+        (1, 0, 3, b"{bad"), (4, 1, 2, None)]))  # made-up messages, one of them no JSON
+    live = sorted(r["sale_id"] for r in SL.live_ids(log).collect())
+    assert live == [1, 3] == sorted(r["sale_id"] for r in SL.current_sales(log).collect())
+
+
 def test_a_load_takes_the_sources_at_hand(spark, source):
     path, warehouse = f"{source}/sale_log.parquet", f"{source}/warehouse"
     log_df(spark, [(1, 0, 0, sale(1))]).write.parquet(path)
